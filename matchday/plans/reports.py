@@ -29,7 +29,10 @@ from matchday.operators.sessions import PING_SECONDS
 from matchday.schemas import GAME_REPORT_COLUMNS, USER_REPORT_COLUMNS
 
 _TS = "session_timestamp"
-_NEW = F.col("is_new_session")
+
+
+def _new() -> Column:
+    return F.col("is_new_session")
 
 
 def _profile_key() -> Column:
@@ -83,9 +86,9 @@ def _session_measures(stats: DataFrame, day: dt.date | None, user_id: str | None
     return (
         rows.groupBy("user_id")
         .agg(
-            F.max(F.when(_NEW, F.col(_TS))).alias("last_login"),
-            F.count_if(_NEW & on_day).alias("number_of_sessions"),
-            F.count_if(~_NEW & on_day).alias("_continuations"),
+            F.max(F.when(_new(), F.col(_TS))).alias("last_login"),
+            F.count_if(_new() & on_day).alias("number_of_sessions"),
+            F.count_if(~_new() & on_day).alias("_continuations"),
             F.min(_profile_key()).alias("_p"),
         )
         .where(F.col("last_login").isNotNull())
@@ -187,7 +190,7 @@ def game_report(stats: DataFrame, sides: DataFrame, day: dt.date | None = None)
     one-row aggregates merged by a union and a final one-row aggregate, so no
     join is needed.
     """
-    starts = stats.where(_NEW)
+    starts = stats.where(_new())
     if day is not None:
         starts = starts.where(utc_day(_TS) == F.lit(day))
     counts = _start_counts(starts).withColumn(
@@ -205,7 +208,7 @@ def game_report(stats: DataFrame, sides: DataFrame, day: dt.date | None = None)
 def daily_session_activity(stats: DataFrame) -> DataFrame:
     """Per UTC day with a session start: active users, sessions and the mean,
     whether or not anyone played a match that day."""
-    starts = stats.where(_NEW).withColumn("day", utc_day(_TS))
+    starts = stats.where(_new()).withColumn("day", utc_day(_TS))
     return _start_counts(starts, "day").select(
         "day", "active_users", "number_of_sessions", "average_number_of_sessions"
     )
@@ -218,8 +221,8 @@ def user_day_activity(stats: DataFrame, ping_seconds: int = PING_SECONDS) -> Dat
         _users(stats, None)
         .groupBy("user_id", utc_day(_TS).alias("day"))
         .agg(
-            F.count_if(_NEW).alias("session_starts"),
-            F.count_if(~_NEW).alias("continuation_pings"),
+            F.count_if(_new()).alias("session_starts"),
+            F.count_if(~_new()).alias("continuation_pings"),
         )
         .withColumn(
             "session_seconds", (F.col("continuation_pings") * F.lit(ping_seconds)).cast("long")
@@ -233,7 +236,7 @@ def daily_game_reports(stats: DataFrame, sides: DataFrame) -> DataFrame:
     Leaders per day: per (day, user) points, the day's top by a grouped max
     joined back on the day (one row per day), then the day's sorted list.
     """
-    counts = _start_counts(stats.where(_NEW).withColumn("day", utc_day(_TS)), "day")
+    counts = _start_counts(stats.where(_new()).withColumn("day", utc_day(_TS)), "day")
     points = (
         user_sides(sides)
         .withColumn("day", utc_day("start_time"))
@@ -264,7 +267,7 @@ def daily_user_reports(
     """
     users = _users(stats, None)
     per_day = users.groupBy("user_id", utc_day(_TS).alias("day")).agg(
-        F.count_if(_NEW).alias("_starts"), F.count_if(~_NEW).alias("_continuations")
+        F.count_if(_new()).alias("_starts"), F.count_if(~_new()).alias("_continuations")
     )
     match_days = (
         user_sides(sides)
