@@ -601,4 +601,29 @@ SELECT request_id,
        ELSE 'ok' END AS status
 FROM report_requests
 """,
+    "stream_curate_events": CURATED_COUNTS,
+    "stream_user_session_stats": _with(FACT, f"SELECT {FACT_COLUMNS} FROM S"),
+    "stream_sessionize_pings": _with(
+        SESSIONIZED,
+        """SELECT user_id, min(session_timestamp) AS session_start,
+             max(session_timestamp) AS session_end, count(*) AS pings
+           FROM sessionized WHERE user_id IS NOT NULL GROUP BY user_id, session_number""",
+    ),
+    "stream_daily_activity": _with(
+        SESSIONIZED,
+        """, s AS (
+             SELECT user_id, min(session_timestamp) AS session_start FROM sessionized
+             WHERE user_id IS NOT NULL GROUP BY user_id, session_number)
+           SELECT CAST(session_start AS DATE) AS day, count(DISTINCT user_id) AS active_users,
+             count(*) AS sessions, CAST(count(*) AS DOUBLE) / count(DISTINCT user_id) AS average_sessions
+           FROM s GROUP BY 1""",
+    ),
+    "stream_pair_matches": _with(
+        CURATED + MATCH, f"SELECT {MATCH_COLUMNS} FROM MS WHERE abs(match_duration) <= 21600"
+    ),
+    "stream_points_standings": _with(
+        CURATED + MATCH,
+        """SELECT user_id, CAST(sum(hp + ap) AS BIGINT) AS total_points_won
+           FROM MU WHERE user_id IS NOT NULL GROUP BY user_id""",
+    ),
 }

@@ -10,6 +10,7 @@ from compare import assert_same_rows
 from matchday.plans import jobs
 from matchday.reference_sql import REFERENCE_SQL
 
+# Streaming jobs are checked over several arriving files in test_streaming.
 NAMES = sorted(n for n in REFERENCE_SQL if hasattr(jobs, n))
 
 
