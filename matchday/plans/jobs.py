@@ -48,13 +48,25 @@ SEASON_LAST_DAY = dt.date(2025, 11, 2)
 
 
 class Tables:
-    """The input tables of one folder, read lazily, with the curated and
-    derived frames every job builds on."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
+    """The input tables of one folder, with the curated datasets and facts
+    every job builds on.
+
+    The first job step that needs curated events cleans the log once and
+    writes the three curated datasets to the shared scratch folder; the
+    session and match facts are staged the same way. Later steps read those
+    Parquet datasets, so the log is de-duplicated once per job however many
+    branches use it, each branch reads only its columns, and lineage stays
+    short if executors are lost. With ``stage=False`` everything stays one
+    lazy plan instead.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, stage: bool = True):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.base = base_dir.rstrip("/")
+        self.stage = stage
+        self._root: str | None = None
+        self._staged: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}.parquet"
@@ -74,20 +86,46 @@ class Tables:
     def cleaned(self) -> DataFrame:
         return _clean_events(self.events())
 
+    def _scratch(self) -> str:
+        if self._root is None:
+            self._root = scratch_folder(self.spark, "job")
+        return self._root
+
+    def _curated(self, kind: str, build) -> DataFrame:
+        if not self.stage:
+            return build(self.cleaned())
+        if "cleaned" not in self._staged:
+            path = f"{self._scratch()}/cleaned"
+            pipelines.store_cleaned_by_kind(self.cleaned(), path)
+            self._staged["cleaned"] = path
+        return build(pipelines.read_cleaned_kind(self.spark, self._staged["cleaned"], kind))
+
     def registrations(self) -> DataFrame:
-        return curate_registrations(self.cleaned())
+        return self._curated("registration", curate_registrations)
 
     def pings(self) -> DataFrame:
-        return curate_session_pings(self.cleaned())
+        return self._curated("session_ping", curate_session_pings)
 
     def matches(self) -> DataFrame:
-        return curate_matches(self.cleaned())
+        return self._curated("match", curate_matches)
+
+    def _fact(self, name: str, build) -> DataFrame:
+        if not self.stage:
+            return build()
+        if name not in self._staged:
+            path = f"{self._scratch()}/{name}"
+            pipelines.write_dataset(build(), path)
+            self._staged[name] = path
+        return self.spark.read.parquet(self._staged[name])
 
     def stats(self) -> DataFrame:
-        return _build_user_session_stats(self.pings(), self.registrations(), self.timezones())
+        return self._fact(
+            "user_session_stats",
+            lambda: _build_user_session_stats(self.pings(), self.registrations(), self.timezones()),
+        )
 
     def match_stats(self) -> DataFrame:
-        return _build_match_stats(self.matches())
+        return self._fact("match_stats", lambda: _build_match_stats(self.matches()))
 
     def sides(self) -> DataFrame:
         return match_sides(self.matches())
@@ -212,17 +250,13 @@ def refresh_session_stats_after_merge(spark: SparkSession, base_dir: str) -> Dat
 
 
 def build_user_session_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    path = f"{scratch_folder(spark, 'facts')}/user_session_stats"
-    pipelines.write_dataset(t.stats(), path, mode="overwrite")
-    return read_dataset(spark, path)
+    """Build the session fact and store it as ``user_session_stats``."""
+    return Tables(spark, base_dir).stats()
 
 
 def build_match_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    path = f"{scratch_folder(spark, 'facts')}/match_stats"
-    pipelines.write_dataset(t.match_stats(), path, mode="overwrite")
-    return read_dataset(spark, path)
+    """Build the scored match fact and store it as ``match_stats``."""
+    return Tables(spark, base_dir).match_stats()
 
 
 def write_session_stats_by_day(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -73,6 +73,28 @@ def curate_event_log_resumable(
     return paths
 
 
+def _kind_folder() -> F.Column:
+    """Folder name per event kind: the known kinds by name, every other
+    value (misspelt or padded kinds included) under ``other``."""
+    known = F.col("event_type").isin(*EVENT_KINDS)
+    return F.when(known, F.col("event_type")).otherwise(F.lit("other"))
+
+
+def store_cleaned_by_kind(cleaned: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store a cleaned log in one folder per kind (``kind=...``), so a reader
+    of one kind lists only its folder. One write for all kinds."""
+    write_dataset(cleaned.select(*EVENT_COLUMNS).withColumn("kind", _kind_folder()), path, mode, ["kind"])
+
+
+def read_cleaned_kind(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The cleaned events of one exact kind from :func:`store_cleaned_by_kind`."""
+    return (
+        spark.read.parquet(path)
+        .where((F.col("kind") == F.lit(kind)) & (F.col("event_type") == F.lit(kind)))
+        .drop("kind")
+    )
+
+
 def dataset_row_counts(spark: SparkSession, paths: dict[str, str], label: str = "dataset") -> DataFrame:
     """(``label``, ``rows``) per stored dataset, read back from storage."""
     parts = [
