@@ -4,11 +4,15 @@ from matchday.functions.columns import (
     days_between,
     event_time,
     group_key,
+    is_user,
     league_points,
     local_wall_clock,
     match_status_of,
+    on_day,
     percent_of,
     seconds_between,
+    session_start,
+    up_to_day,
     utc_day,
 )
 
@@ -16,10 +20,14 @@ __all__ = [
     "days_between",
     "event_time",
     "group_key",
+    "is_user",
     "league_points",
     "local_wall_clock",
     "match_status_of",
+    "on_day",
     "percent_of",
     "seconds_between",
+    "session_start",
+    "up_to_day",
     "utc_day",
 ]

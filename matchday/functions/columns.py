@@ -82,3 +82,24 @@ def group_key(user_id: Column | str = "user_id") -> Column:
     """
     u = _col(user_id)
     return F.when(u.isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), u))
+
+
+def is_user(user_id, column: Column | str = "user_id") -> Column:
+    """Rows of one user, compared exactly; the id is a value, never query
+    text."""
+    return _col(column) == F.lit(user_id)
+
+
+def on_day(day, ts: Column | str) -> Column:
+    """Rows whose instant falls on a UTC day (``True`` for ``None``: all time)."""
+    return F.lit(True) if day is None else utc_day(ts) == F.lit(day)
+
+
+def up_to_day(day, ts: Column | str) -> Column:
+    """Rows on or before a UTC day (``True`` for ``None``: all time)."""
+    return F.lit(True) if day is None else utc_day(ts) <= F.lit(day)
+
+
+def session_start(flag: Column | str = "is_new_session") -> Column:
+    """Ping rows that start a session; ``~session_start()`` are continuations."""
+    return _col(flag)

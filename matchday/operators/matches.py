@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.functions import league_points, seconds_between, utc_day
+from matchday.functions import league_points, on_day, seconds_between
 from matchday.schemas import MATCH_END, MATCH_START, MATCH_STATS_COLUMNS
 
 
@@ -119,9 +119,7 @@ def match_sides_from_stats(match_stats: DataFrame) -> DataFrame:
 
 def sides_on_day(sides: DataFrame, day: dt.date | None) -> DataFrame:
     """Matches that start on a UTC day (all of them for ``None``)."""
-    if day is None:
-        return sides
-    return sides.where(utc_day("start_time") == F.lit(day))
+    return sides if day is None else sides.where(on_day(day, "start_time"))
 
 
 def user_sides(sides: DataFrame) -> DataFrame:

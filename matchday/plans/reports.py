@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchday.functions import days_between, percent_of, utc_day
+from matchday.functions import days_between, is_user, on_day, percent_of, session_start, up_to_day, utc_day
 from matchday.operators.matches import points_leaders, sides_on_day, user_match_totals, user_sides
 from matchday.operators.sessions import PING_SECONDS
 from matchday.schemas import GAME_REPORT_COLUMNS, USER_REPORT_COLUMNS
@@ -32,7 +32,7 @@ _TS = "session_timestamp"
 
 
 def _new() -> Column:
-    return F.col("is_new_session")
+    return session_start()
 
 
 def _profile_key() -> Column:
@@ -53,7 +53,7 @@ def _profile_key() -> Column:
 def _users(stats: DataFrame, user_id: str | None) -> DataFrame:
     rows = stats.where(F.col("user_id").isNotNull())
     if user_id is not None:
-        rows = rows.where(F.col("user_id") == F.lit(user_id))
+        rows = rows.where(is_user(user_id))
     return rows
 
 
@@ -79,16 +79,14 @@ def _session_measures(stats: DataFrame, day: dt.date | None, user_id: str | None
     registrations."""
     rows = _users(stats, user_id)
     if day is not None:
-        rows = rows.where(utc_day(_TS) <= F.lit(day))
-        on_day = utc_day(_TS) == F.lit(day)
-    else:
-        on_day = F.lit(True)
+        rows = rows.where(up_to_day(day, _TS))
+    today = on_day(day, _TS)
     return (
         rows.groupBy("user_id")
         .agg(
             F.max(F.when(_new(), F.col(_TS))).alias("last_login"),
-            F.count_if(_new() & on_day).alias("number_of_sessions"),
-            F.count_if(~_new() & on_day).alias("_continuations"),
+            F.count_if(_new() & today).alias("number_of_sessions"),
+            F.count_if(~_new() & today).alias("_continuations"),
             F.min(_profile_key()).alias("_p"),
         )
         .where(F.col("last_login").isNotNull())
@@ -136,11 +134,10 @@ def user_report(
     sessions = _session_measures(stats, day, user_id)
     sides_u = sides
     if user_id is not None:
-        uid = F.lit(user_id)
-        sides_u = sides.where((F.col("home_user_id") == uid) | (F.col("away_user_id") == uid))
+        sides_u = sides.where(is_user(user_id, "home_user_id") | is_user(user_id, "away_user_id"))
     matches = user_match_totals(sides_u, day)
     if user_id is not None:
-        matches = matches.where(F.col("user_id") == F.lit(user_id))
+        matches = matches.where(is_user(user_id))
     joined = sessions.join(matches, "user_id", "full")
     ref_day = F.lit(day) if day is not None else (F.lit(as_of) if as_of else F.current_date())
     match_seconds = F.coalesce("match_seconds", F.lit(0).cast("long"))
@@ -190,9 +187,7 @@ def game_report(stats: DataFrame, sides: DataFrame, day: dt.date | None = None)
     one-row aggregates merged by a union and a final one-row aggregate, so no
     join is needed.
     """
-    starts = stats.where(_new())
-    if day is not None:
-        starts = starts.where(utc_day(_TS) == F.lit(day))
+    starts = stats.where(_new() & on_day(day, _TS))
     counts = _start_counts(starts).withColumn(
         "users_with_max_points", F.lit(None).cast("array<string>")
     )

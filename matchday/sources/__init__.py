@@ -12,6 +12,7 @@ from matchday.sources.events import (
     read_event_lines,
     read_game_events,
     read_json_lines,
+    read_raw_events,
     read_timezones,
 )
 from matchday.sources.jdbc import read_table, read_table_parallel, table_row_count, write_table
@@ -23,6 +24,7 @@ __all__ = [
     "read_event_lines",
     "read_game_events",
     "read_json_lines",
+    "read_raw_events",
     "read_table",
     "read_table_parallel",
     "read_timezones",

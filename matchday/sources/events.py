@@ -35,7 +35,14 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def parse_event_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
+    """A raw log delivered as JSON Lines files, parsed under the fixed event
+    schema (including the sender's top-level ``match_status``), as
+    :func:`parse_event_lines` parses lines."""
+    return parse_event_lines(read_json_lines(spark, path), schema=RAW_EVENT)
+
+
+def parse_event_lines(lines: DataFrame, column: str = "line", schema=EVENT) -> DataFrame:
     """Parse JSON text lines under the fixed event schema, never failing.
 
     Blank lines give no row. A line that is not a complete JSON object gives a
@@ -44,14 +51,9 @@ def parse_event_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     fields are ignored and text is kept exactly as sent. Parsing is
     ``from_json`` in PERMISSIVE mode, so it runs inside the JVM.
     """
-    parsed = F.from_json(F.col(column), EVENT, {"mode": "PERMISSIVE"}).alias("e")
+    parsed = F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"}).alias("e")
     return (
         lines.where(~F.col(column).rlike(r"^\s*$"))
         .select(parsed)
-        .select(
-            F.col("e.event_id").alias("event_id"),
-            F.col("e.event_type").alias("event_type"),
-            F.col("e.event_timestamp").alias("event_timestamp"),
-            F.col("e.event_data").alias("event_data"),
-        )
+        .select(*[F.col(f"e.{f}").alias(f) for f in schema.fieldNames()])
     )
