@@ -57,40 +57,57 @@ def _users(stats: DataFrame, user_id: str | None) -> DataFrame:
     return rows
 
 
+def _profiles(stats: DataFrame, user_id=None) -> DataFrame:
+    """Per non-null user, the profile struct ``_p`` (first registration copy).
+
+    Every ping of a user carries the same registration copies, so the fact
+    is first reduced to its distinct registration columns per user (a hash
+    aggregate combined inside each task: a few rows per user whatever the
+    user's ping count), and only those few rows are ordered.
+    """
+    cols = ["user_id", "registration_timestamp", "country", "registration_local_datetime", "timezone"]
+    return (
+        _users(stats, user_id)
+        .select(*cols)
+        .distinct()
+        .groupBy("user_id")
+        .agg(F.min(_profile_key()).alias("_p"))
+    )
+
+
 def user_profile(stats: DataFrame) -> DataFrame:
     """One row per non-null user of the session fact: country, registration
     time, zone and local time of the user's first registration (nulls for a
     user who never registered)."""
-    p = _users(stats, None).groupBy("user_id").agg(F.min(_profile_key()).alias("p"))
-    return p.select(
+    return _profiles(stats).select(
         "user_id",
-        F.col("p.country").alias("country"),
-        F.col("p.registration_timestamp").alias("registration_timestamp"),
-        F.col("p.timezone").alias("timezone"),
-        F.col("p.registration_local_datetime").alias("registration_local_datetime"),
+        F.col("_p.country").alias("country"),
+        F.col("_p.registration_timestamp").alias("registration_timestamp"),
+        F.col("_p.timezone").alias("timezone"),
+        F.col("_p.registration_local_datetime").alias("registration_local_datetime"),
     )
 
 
-def _session_measures(stats: DataFrame, day: dt.date | None, user_id: str | None) -> DataFrame:
+def _session_measures(stats: DataFrame, day, user_id) -> DataFrame:
     """Per non-null user with a start on or before ``day`` (any start for all
     time): last login, starts and continuations on the day (or in all), and the
     profile. Rows after ``day`` are filtered before grouping; the profile is
     unaffected, since every ping of a user carries all of the user's
-    registrations."""
+    registrations. The measures are plain hash aggregates."""
     rows = _users(stats, user_id)
     if day is not None:
         rows = rows.where(up_to_day(day, _TS))
     today = on_day(day, _TS)
-    return (
+    measures = (
         rows.groupBy("user_id")
         .agg(
             F.max(F.when(_new(), F.col(_TS))).alias("last_login"),
             F.count_if(_new() & today).alias("number_of_sessions"),
             F.count_if(~_new() & today).alias("_continuations"),
-            F.min(_profile_key()).alias("_p"),
         )
         .where(F.col("last_login").isNotNull())
     )
+    return measures.join(_profiles(rows), "user_id", "left")
 
 
 def user_session_summary(
