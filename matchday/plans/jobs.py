@@ -17,30 +17,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday import sources
 from matchday.functions import utc_day
-from matchday.operators import approx, quality
-from matchday.operators.cleaning import clean_events as _clean_events
-from matchday.operators.cleaning import quarantine_invalid_events as _quarantine
-from matchday.operators.curation import curate_matches, curate_registrations, curate_session_pings
-from matchday.operators.matches import build_match_stats as _build_match_stats
-from matchday.operators.matches import match_sides
-from matchday.operators.matches import pair_matches as _pair_matches
-from matchday.operators.matches import points_leaders as _points_leaders
-from matchday.operators.matches import user_match_totals as _user_match_totals
-from matchday.operators.matches import user_total_points as _user_total_points
-from matchday.operators.sessions import (
-    build_user_session_stats as _build_user_session_stats,
-)
-from matchday.operators.sessions import pings_with_registration as _pings_with_registration
-from matchday.operators.sessions import registrations_with_timezone as _registrations_with_timezone
-from matchday.operators.sessions import session_table as _session_table
-from matchday.operators.sessions import sessionize_pings as _sessionize_pings
+from matchday.operators import approx, cleaning, curation, matches, quality, sessions
 from matchday.plans import pipelines, reports, requests
-from matchday.sources import (
-    parse_event_lines as _parse_event_lines,
-)
-from matchday.sources import read_event_lines, read_game_events, read_timezones, scratch_folder
-from matchday.sources.datasets import read_dataset
+from matchday.schemas import EVENT, MATCH_STATS_COLUMNS, SESSION_STATS_COLUMNS
 
 # The season the log documents: 28 days from 2025-10-06, last day inclusive.
 SEASON_FIRST_DAY = dt.date(2025, 10, 6)
@@ -72,23 +53,23 @@ class Tables:
         return f"{self.base}/{name}.parquet"
 
     def events(self) -> DataFrame:
-        return read_game_events(self.spark, self.path("game_events"))
+        return sources.read_game_events(self.spark, self.path("game_events"))
 
     def timezones(self) -> DataFrame:
-        return read_timezones(self.spark, self.path("timezones"))
+        return sources.read_timezones(self.spark, self.path("timezones"))
 
     def lines(self) -> DataFrame:
-        return read_event_lines(self.spark, self.path("event_lines"))
+        return sources.read_event_lines(self.spark, self.path("event_lines"))
 
     def requests(self) -> DataFrame:
         return self.spark.read.parquet(self.path("report_requests"))
 
     def cleaned(self) -> DataFrame:
-        return _clean_events(self.events())
+        return cleaning.clean_events(self.events())
 
     def _scratch(self) -> str:
         if self._root is None:
-            self._root = scratch_folder(self.spark, "job")
+            self._root = sources.scratch_folder(self.spark, "job")
         return self._root
 
     def _curated(self, kind: str, build) -> DataFrame:
@@ -101,13 +82,13 @@ class Tables:
         return build(pipelines.read_cleaned_kind(self.spark, self._staged["cleaned"], kind))
 
     def registrations(self) -> DataFrame:
-        return self._curated("registration", curate_registrations)
+        return self._curated("registration", curation.curate_registrations)
 
     def pings(self) -> DataFrame:
-        return self._curated("session_ping", curate_session_pings)
+        return self._curated("session_ping", curation.curate_session_pings)
 
     def matches(self) -> DataFrame:
-        return self._curated("match", curate_matches)
+        return self._curated("match", curation.curate_matches)
 
     def _fact(self, name: str, build) -> DataFrame:
         if not self.stage:
@@ -121,14 +102,14 @@ class Tables:
     def stats(self) -> DataFrame:
         return self._fact(
             "user_session_stats",
-            lambda: _build_user_session_stats(self.pings(), self.registrations(), self.timezones()),
+            lambda: sessions.build_user_session_stats(self.pings(), self.registrations(), self.timezones()),
         )
 
     def match_stats(self) -> DataFrame:
-        return self._fact("match_stats", lambda: _build_match_stats(self.matches()))
+        return self._fact("match_stats", lambda: matches.build_match_stats(self.matches()))
 
     def sides(self) -> DataFrame:
-        return match_sides(self.matches())
+        return matches.match_sides(self.matches())
 
 
 def latest_start_day(stats: DataFrame) -> Column:
@@ -151,9 +132,9 @@ def busiest_user(stats: DataFrame) -> Column:
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str, **kw) -> DataFrame:
-    path = f"{scratch_folder(spark, name)}/{name}"
+    path = f"{sources.scratch_folder(spark, name)}/{name}"
     pipelines.write_dataset(df, path, **kw)
-    return read_dataset(spark, path)
+    return sources.read_dataset(spark, path)
 
 
 # Cleaning and curation -----------------------------------------------------
@@ -164,32 +145,32 @@ def clean_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_event_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _parse_event_lines(Tables(spark, base_dir).lines())
+    return sources.parse_event_lines(Tables(spark, base_dir).lines())
 
 
 def quarantine_invalid_events(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return _store(spark, _quarantine(t.events()), "quarantine")
+    return _store(spark, cleaning.quarantine_invalid_events(t.events()), "quarantine")
 
 
 def curate_registration_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, stage=False)
     return _store(spark, t.registrations(), "registration")
 
 
 def curate_session_ping_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, stage=False)
     return _store(spark, t.pings(), "session_ping")
 
 
 def curate_match_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, stage=False)
     return _store(spark, t.matches(), "match")
 
 
 def curate_event_log(spark: SparkSession, base_dir: str, sort_by_time: bool = False) -> DataFrame:
     t = Tables(spark, base_dir)
-    root = scratch_folder(spark, "curated")
+    root = sources.scratch_folder(spark, "curated")
     paths = pipelines.curate_event_log(t.events(), root, sort_by_time=sort_by_time)
     return pipelines.dataset_row_counts(spark, paths)
 
@@ -203,8 +184,8 @@ def restart_curation(spark: SparkSession, base_dir: str, root: str) -> DataFrame
 
 def curate_event_lines_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    root = scratch_folder(spark, "delivery")
-    paths = pipelines.curate_event_log(_parse_event_lines(t.lines()), root)
+    root = sources.scratch_folder(spark, "delivery")
+    paths = pipelines.curate_event_log(sources.parse_event_lines(t.lines()), root)
     return pipelines.dataset_row_counts(spark, paths)
 
 
@@ -212,9 +193,9 @@ def merge_event_lines_into_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the cleaned log by event-id bucket, upsert the delivery into it
     and return the merged log."""
     t = Tables(spark, base_dir)
-    path = f"{scratch_folder(spark, 'event_log')}/log"
+    path = f"{sources.scratch_folder(spark, 'event_log')}/log"
     pipelines.store_event_log(t.cleaned(), path)
-    pipelines.upsert_event_log(spark, path, _parse_event_lines(t.lines()))
+    pipelines.upsert_event_log(spark, path, sources.parse_event_lines(t.lines()))
     return spark.read.parquet(path).select(*pipelines.EVENT_COLUMNS)
 
 
@@ -222,27 +203,22 @@ def refresh_session_stats_after_merge(spark: SparkSession, base_dir: str) -> Dat
     """Store the log and its session fact, merge the delivery, refresh the
     fact for touched users only, and return the refreshed fact."""
     t = Tables(spark, base_dir)
-    root = scratch_folder(spark, "refresh")
+    root = sources.scratch_folder(spark, "refresh")
     log_path, stats_path = f"{root}/log", f"{root}/user_session_stats"
+    replaced_path = f"{root}/replaced"
     pipelines.store_event_log(t.cleaned(), log_path)
     before = spark.read.parquet(log_path).select(*pipelines.EVENT_COLUMNS)
     pipelines.store_session_stats(
-        _build_user_session_stats(
-            curate_session_pings(before), curate_registrations(before), t.timezones()
+        sessions.build_user_session_stats(
+            curation.curate_session_pings(before), curation.curate_registrations(before), t.timezones()
         ),
         stats_path,
     )
-    # The stored log is about to change; pin the version the refresh compares with.
-    before_copy = f"{root}/log_before"
-    before.write.parquet(before_copy)
-    delivery = _parse_event_lines(t.lines())
-    pipelines.upsert_event_log(spark, log_path, delivery)
+    delivery = sources.parse_event_lines(t.lines())
+    pipelines.upsert_event_log(spark, log_path, delivery, replaced_path=replaced_path)
     after = spark.read.parquet(log_path).select(*pipelines.EVENT_COLUMNS)
-    pipelines.refresh_session_stats(
-        spark, stats_path, spark.read.parquet(before_copy), after, delivery, t.timezones()
-    )
-    from matchday.schemas import SESSION_STATS_COLUMNS
-
+    replaced = spark.read.schema(EVENT).parquet(replaced_path)
+    pipelines.refresh_session_stats(spark, stats_path, replaced, after, delivery, t.timezones())
     return spark.read.parquet(stats_path).select(*SESSION_STATS_COLUMNS)
 
 
@@ -261,9 +237,9 @@ def build_match_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_session_stats_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    path = f"{scratch_folder(spark, 'facts')}/user_session_stats_by_day"
+    path = f"{sources.scratch_folder(spark, 'facts')}/user_session_stats_by_day"
     pipelines.write_session_stats_by_day(t.stats(), path)
-    return read_dataset(spark, path)
+    return sources.read_dataset(spark, path)
 
 
 def _jdbc_settings(spark: SparkSession) -> tuple[str, dict[str, str]]:
@@ -290,13 +266,12 @@ def publish_stats_to_database(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_stats_from_database(spark: SparkSession, base_dir: str) -> DataFrame:
-    from matchday.schemas import MATCH_STATS_COLUMNS
-    from matchday.sources.jdbc import read_table_parallel, write_table
-
+    """Publish the match fact, then read it back in parallel ranges of
+    ``start_time``."""
     t = Tables(spark, base_dir)
     url, props = _jdbc_settings(spark)
-    write_table(t.match_stats(), url, "match_stats", props)
-    return read_table_parallel(spark, url, "match_stats", "start_time", props, num_partitions=8).select(
+    sources.write_table(t.match_stats(), url, "match_stats", props)
+    return sources.read_table_parallel(spark, url, "match_stats", "start_time", props, num_partitions=8).select(
         *MATCH_STATS_COLUMNS
     )
 
@@ -305,39 +280,39 @@ def read_stats_from_database(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def registrations_with_timezone(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return _registrations_with_timezone(t.registrations(), t.timezones())
+    t = Tables(spark, base_dir, stage=False)
+    return sessions.registrations_with_timezone(t.registrations(), t.timezones())
 
 
 def pings_with_registration(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return _pings_with_registration(
-        t.pings(), _registrations_with_timezone(t.registrations(), t.timezones())
+    return sessions.pings_with_registration(
+        t.pings(), sessions.registrations_with_timezone(t.registrations(), t.timezones())
     )
 
 
 def sessionize_pings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _sessionize_pings(Tables(spark, base_dir).pings())
+    return sessions.sessionize_pings(Tables(spark, base_dir).pings())
 
 
 def session_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _session_table(_sessionize_pings(Tables(spark, base_dir).pings()))
+    return sessions.session_table(sessions.sessionize_pings(Tables(spark, base_dir).pings()))
 
 
 def pair_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _pair_matches(Tables(spark, base_dir).matches())
+    return matches.pair_matches(Tables(spark, base_dir).matches())
 
 
 def user_match_totals(spark: SparkSession, base_dir: str, day: dt.date | None = None) -> DataFrame:
-    return _user_match_totals(Tables(spark, base_dir).sides(), day)
+    return matches.user_match_totals(Tables(spark, base_dir).sides(), day)
 
 
 def user_total_points(spark: SparkSession, base_dir: str, day: dt.date | None = None) -> DataFrame:
-    return _user_total_points(Tables(spark, base_dir).sides(), day)
+    return matches.user_total_points(Tables(spark, base_dir).sides(), day)
 
 
 def points_leaders(spark: SparkSession, base_dir: str, day: dt.date | None = None) -> DataFrame:
-    return _points_leaders(Tables(spark, base_dir).sides(), day)
+    return matches.points_leaders(Tables(spark, base_dir).sides(), day)
 
 
 # Data quality -------------------------------------------------------------
@@ -366,11 +341,11 @@ def users_without_registration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def users_registered_twice(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.users_registered_twice(Tables(spark, base_dir).registrations())
+    return quality.users_registered_twice(Tables(spark, base_dir, stage=False).registrations())
 
 
 def countries_without_timezone(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, stage=False)
     return quality.countries_without_timezone(t.registrations(), t.timezones())
 
 
@@ -404,16 +379,16 @@ def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.approx_distinct_users_per_country(Tables(spark, base_dir).registrations())
+    return approx.approx_distinct_users_per_country(Tables(spark, base_dir, stage=False).registrations())
 
 
 def approx_heavy_pingers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.approx_heavy_pingers(Tables(spark, base_dir).pings())
+    return approx.approx_heavy_pingers(Tables(spark, base_dir, stage=False).pings())
 
 
 def approx_session_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    sessions = _session_table(_sessionize_pings(Tables(spark, base_dir).pings()))
-    return approx.approx_session_length_quantiles(sessions)
+    table = sessions.session_table(sessions.sessionize_pings(Tables(spark, base_dir).pings()))
+    return approx.approx_session_length_quantiles(table)
 
 
 def approx_match_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -491,7 +466,7 @@ def daily_user_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_daily_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    root = scratch_folder(spark, "daily_reports")
+    root = sources.scratch_folder(spark, "daily_reports")
     paths = pipelines.publish_daily_reports(t.stats(), t.sides(), root)
     parts = [
         spark.read.parquet(p).agg(

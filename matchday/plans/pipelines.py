@@ -148,20 +148,30 @@ def _overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str, column:
 
 
 def upsert_event_log(
-    spark: SparkSession, path: str, delivery: DataFrame, buckets: int = LOG_BUCKETS
+    spark: SparkSession,
+    path: str,
+    delivery: DataFrame,
+    buckets: int = LOG_BUCKETS,
+    replaced_path: str | None = None,
 ) -> list[int]:
     """Upsert a raw delivery into a stored log by event id.
 
     Only the bucket folders the delivery's ids fall in are read, merged and
     rewritten; resent events change nothing, and merging the same delivery
-    again is a no-op. Returns the rewritten buckets (at most ``buckets``).
+    again is a no-op. With ``replaced_path``, the stored versions of the ids
+    the delivery carries are first saved there (the rows a refresh must
+    retract). Returns the rewritten buckets (at most ``buckets``).
     """
     incoming = _with_bucket(drop_invalid_events(delivery.select(*EVENT_COLUMNS)), "event_id", buckets)
     touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
     if not touched:
         return []
-    existing = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-    merged = merge_events(existing.drop("bucket"), incoming.drop("bucket"))
+    existing = spark.read.parquet(path).where(F.col("bucket").isin(touched)).drop("bucket")
+    if replaced_path:
+        existing.join(incoming.select("event_id").distinct(), "event_id", "left_semi").write.parquet(
+            replaced_path
+        )
+    merged = merge_events(existing, incoming.drop("bucket"))
     _overwrite_buckets(spark, _with_bucket(merged, "event_id", buckets), path, "bucket")
     return touched
 
@@ -175,7 +185,7 @@ def store_session_stats(stats: DataFrame, path: str, buckets: int = FACT_BUCKETS
 def refresh_session_stats(
     spark: SparkSession,
     stats_path: str,
-    log_before: DataFrame,
+    replaced: DataFrame,
     log_after: DataFrame,
     delivery: DataFrame,
     timezones: DataFrame,
@@ -184,20 +194,18 @@ def refresh_session_stats(
     """Bring a stored session fact up to date after a delivery was merged.
 
     Touched users are those with a ping or registration in the delivery, and
-    those whose event ids the delivery re-sent (their kept copy may have
-    changed kind or user). Their rows are recomputed over their whole history
-    from the merged log; all other users' rows are copied unchanged. Only the
-    folders holding touched users are rewritten.
+    the users of ``replaced``, the earlier stored versions of the ids the
+    delivery re-sent (their kept copy may have changed kind or user). Their
+    rows are recomputed over their whole history from the merged log; all
+    other users' rows are copied unchanged, and only the folders holding
+    touched users are rewritten. Running it again with the same delivery
+    gives the same fact.
     """
     kinds = F.col("event_type").isin("registration", "session_ping")
     delivered = drop_invalid_events(delivery.select(*EVENT_COLUMNS))
-    resent_ids = delivered.select("event_id").distinct()
     touched = (
         delivered.where(kinds).select(F.col("event_data.user_id").alias("user_id"))
-        .unionByName(
-            log_before.where(kinds).join(resent_ids, "event_id", "left_semi")
-            .select(F.col("event_data.user_id").alias("user_id"))
-        )
+        .unionByName(replaced.where(kinds).select(F.col("event_data.user_id").alias("user_id")))
         .select(group_key("user_id").alias("_g"), "user_id")
         .distinct()
     )
