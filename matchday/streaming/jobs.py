@@ -65,7 +65,7 @@ def stream_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_pair_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir, matches=True, max_pair_gap_seconds=MAX_PAIR_GAP_SECONDS).pairs.rows()
+    return _run(spark, base_dir, matches=True, max_pair_gap_seconds=MAX_PAIR_GAP_SECONDS).pair_rows()
 
 
 def stream_points_standings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,9 +21,17 @@ from pyspark.sql.types import IntegerType, StructType
 from matchday.functions import utc_day
 from matchday.operators.cleaning import drop_invalid_events, keep_earliest_copy
 from matchday.operators.curation import CURATORS, curate_matches, curate_registrations, curate_session_pings
-from matchday.operators.matches import build_match_stats
+from matchday.operators.matches import with_match_duration, with_match_points
 from matchday.operators.sessions import build_user_session_stats, session_table, sessionize_pings
-from matchday.schemas import EVENT, EVENT_KINDS, MATCH, RAW_EVENT, REGISTRATION, SESSION_PING
+from matchday.schemas import (
+    EVENT,
+    EVENT_KINDS,
+    MATCH_START,
+    MATCH_STATS_COLUMNS,
+    RAW_EVENT,
+    REGISTRATION,
+    SESSION_PING,
+)
 from matchday.sources.datasets import dataset_complete, dataset_exists
 
 EVENT_COLUMNS = ["event_id", "event_type", "event_timestamp", "event_data"]
@@ -81,6 +89,24 @@ def _shape(spark: SparkSession, fn) -> StructType:
     return fn(spark.createDataFrame([], RAW_EVENT)).schema
 
 
+def _pairs(starts: DataFrame, ends: DataFrame, max_gap: int | None) -> DataFrame:
+    """Scored pairs of curated starts and ends of the same match id, keeping
+    both event ids; with ``max_gap``, only pairs at most that many seconds
+    apart either way."""
+    s = starts.select(
+        "match_id", "home_user_id", "away_user_id",
+        F.col("match_timestamp").alias("start_time"), F.col("event_id").alias("start_event_id"),
+    )
+    e = ends.select(
+        "match_id", "home_goals_scored", "away_goals_scored",
+        F.col("match_timestamp").alias("end_time"), F.col("event_id").alias("end_event_id"),
+    )
+    pairs = with_match_points(with_match_duration(s.join(e, "match_id")))
+    if max_gap is not None:
+        pairs = pairs.where(F.abs(F.col("match_duration")) <= F.lit(max_gap))
+    return pairs.select(*MATCH_STATS_COLUMNS, "start_event_id", "end_event_id")
+
+
 def _buckets(df: DataFrame, column: str) -> list[int]:
     """Distinct bucket numbers (at most the bucket count) to the driver."""
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
@@ -108,10 +134,11 @@ class TelemetryStream:
         matches: bool = False,
         gap_seconds: int = 60,
         max_pair_gap_seconds: int | None = None,
+        lateness_seconds: int = 7 * 86400,
     ):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
         self.timezones, self.gap_seconds = timezones, gap_seconds
-        self.max_pair_gap = max_pair_gap_seconds
+        self.max_pair_gap, self.lateness = max_pair_gap_seconds, lateness_seconds
         self.want_curated, self.want_users, self.want_matches = curated, users, matches
         b = self.table
         self.log = b("log", EVENT, "bucket")
@@ -136,7 +163,7 @@ class TelemetryStream:
                 "user_bucket",
             )
         self.match_events = b("matches/events", _shape(spark, curate_matches), "match_bucket")
-        self.pairs = b("matches/pairs", build_match_stats(self.match_events.rows().limit(0)).schema, "match_bucket")
+        self.pairs = b("matches/pairs", _pairs(self.match_events.rows(), self.match_events.rows(), None).schema, "match_bucket")
         self.points = b(
             "matches/points", StructType.fromDDL("user_id string, points bigint"), "match_bucket"
         )
@@ -214,22 +241,49 @@ class TelemetryStream:
         self.daily.replace(daily, touched, f"{snap}/daily")
 
     def _update_matches(self, changed, after, ids, snap, with_bucket) -> None:
-        match_ids = changed.where(F.col("event_type") == MATCH).select(
-            F.col("event_data.match_id").alias("match_id")
-        ).where(F.col("match_id").isNotNull())
+        """Match events and pairs of the touched match-id buckets.
+
+        Pairs whose start or end copy the batch replaced are retracted; the
+        batch's new copies are paired with the stored partners of their match
+        (each new pair once, even when both sides are new). With a pairing
+        bound, stored events more than the bound plus the allowed lateness
+        behind the newest event of their buckets can no longer pair and are
+        forgotten.
+        """
+        fresh = curate_matches(after).where(F.col("match_id").isNotNull())
+        match_ids = curate_matches(changed).select("match_id").where(F.col("match_id").isNotNull())
         touched = _buckets(with_bucket(match_ids, "match_id", "match_bucket"), "match_bucket")
         if not touched:
             return
-        rows = (
-            self.match_events.rows(touched)
-            .join(ids, "event_id", "left_anti")
-            .unionByName(curate_matches(after).where(F.col("match_id").isNotNull()))
-        )
-        self.match_events.replace(with_bucket(rows, "match_id", "match_bucket"), touched, f"{snap}/match_events")
-        pairs = build_match_stats(self.match_events.rows(touched))
+        current_path = f"{snap}/match_events_current"
+        if not dataset_complete(self.spark, current_path):
+            self.match_events.rows(touched).join(ids, "event_id", "left_anti").unionByName(
+                fresh
+            ).write.mode("overwrite").parquet(current_path)
+        stored = self.spark.read.schema(fresh.schema).parquet(current_path)
+        kept_events = stored
         if self.max_pair_gap is not None:
-            pairs = pairs.where(F.abs(F.col("match_duration")) <= F.lit(self.max_pair_gap))
-        self.pairs.replace(with_bucket(pairs, "match_id", "match_bucket"), touched, f"{snap}/pairs")
+            newest = stored.agg(F.max(F.unix_seconds("match_timestamp"))).scalar()
+            horizon = newest - F.lit(self.max_pair_gap + self.lateness)
+            kept_events = stored.where(F.unix_seconds("match_timestamp") >= horizon)
+        self.match_events.replace(
+            with_bucket(kept_events, "match_id", "match_bucket"), touched, f"{snap}/match_events"
+        )
+
+        is_start = F.col("match_status") == MATCH_START
+        new_pairs = (
+            _pairs(fresh.where(is_start), stored.where(~is_start), self.max_pair_gap)
+            .unionByName(_pairs(stored.where(is_start), fresh.where(~is_start), self.max_pair_gap))
+            .dropDuplicates(["start_event_id", "end_event_id"])
+        )
+        kept = (
+            self.pairs.rows(touched)
+            .join(ids.withColumnRenamed("event_id", "start_event_id"), "start_event_id", "left_anti")
+            .join(ids.withColumnRenamed("event_id", "end_event_id"), "end_event_id", "left_anti")
+        )
+        rows = kept.unionByName(new_pairs)
+        self.pairs.replace(with_bucket(rows, "match_id", "match_bucket"), touched, f"{snap}/pairs")
+
         points = (
             self.pairs.read(touched)
             .select(
@@ -253,6 +307,10 @@ class TelemetryStream:
         )
         self.points.replace(points, touched, f"{snap}/points")
 
+    def pair_rows(self) -> DataFrame:
+        """The stored pairs with the match fact's columns."""
+        return self.pairs.rows().select(*MATCH_STATS_COLUMNS)
+
     # Results ------------------------------------------------------------
 
     def curated_counts(self) -> DataFrame:

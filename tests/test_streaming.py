@@ -80,7 +80,7 @@ def test_sessions_and_daily_activity(stream_result):
 
 def test_pairs_and_standings(stream_result):
     t, sink, _ = stream_result
-    assert normalized(sink.pairs.rows().collect()) == normalized(t.match_stats().collect())
+    assert normalized(sink.pair_rows().collect()) == normalized(t.match_stats().collect())
     assert normalized(sink.standings().collect()) == normalized(user_total_points(t.sides()).collect())
 
 
@@ -105,3 +105,31 @@ def test_watermark_dedup_keeps_one_row_per_id(spark, data_root, tmp_path, latene
     assert ids <= cleaned
     if lateness == "1000 days":
         assert ids == cleaned
+
+
+def test_bounded_pairs_forget_old_events(spark, data_root, tmp_path):
+    t = jobs.Tables(spark, os.path.join(data_root, "sf0.001"))
+    source = str(tmp_path / "src")
+    # Arrival follows event time from file to file (within each file the
+    # order is arbitrary), so no event is later than the allowed lateness.
+    ts = F.col("event_timestamp")
+    cuts = [1760486400, 1761264000]  # 2025-10-15 and 2025-10-24, UTC
+    pieces = [
+        t.events().where(ts < cuts[0]),
+        t.events().where((ts >= cuts[0]) & (ts < cuts[1])),
+        t.events().where((ts >= cuts[1]) | ts.isNull()),
+    ]
+    os.makedirs(source)
+    for i, piece in enumerate(pieces):
+        pq.write_table(piece.toArrow(), os.path.join(source, f"part-{i:03d}.parquet"))
+    bound = 6 * 3600
+    sink = run_telemetry_stream(
+        spark, source, str(tmp_path / "state"), t.timezones(), "*.parquet",
+        max_files_per_trigger=1, matches=True, max_pair_gap_seconds=bound,
+    )
+    want = t.match_stats().where(F.abs("match_duration") <= bound)
+    assert normalized(sink.pair_rows().collect()) == normalized(want.collect())
+    # The log spans four weeks, more than the bound plus lateness: the
+    # earliest events were forgotten once they could no longer pair.
+    stored = sink.match_events.rows().count()
+    assert 0 < stored < t.matches().where(F.col("match_id").isNotNull()).count()
