@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchday.functions import event_time
 from matchday.operators.cleaning import drop_invalid_events

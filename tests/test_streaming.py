@@ -12,7 +12,6 @@ from compare import normalized
 from matchday.operators.matches import user_total_points
 from matchday.operators.sessions import session_table, sessionize_pings
 from matchday.plans import jobs
-from matchday.plans.pipelines import curate_event_log, dataset_row_counts
 from matchday.streaming import dedup_within_watermark, event_stream, run_until_caught_up
 from matchday.streaming.jobs import run_telemetry_stream
 
