@@ -172,3 +172,21 @@ def points_leaders(sides: DataFrame, day: dt.date | None = None) -> DataFrame:
     totals = user_total_points(sides, day)
     top = totals.agg(F.max("total_points_won")).scalar()
     return totals.where(F.col("total_points_won") == top)
+
+
+def match_outcomes_by_day(match_stats: DataFrame) -> DataFrame:
+    """Per UTC day of match start: paired matches, fully scored ones, home
+    wins, draws, away wins, and mean goals per scored match. One grouped
+    aggregation over the match fact."""
+    scored = F.col("home_goals_scored").isNotNull() & F.col("away_goals_scored").isNotNull()
+    home_pts = F.col("home_user_points")
+    return match_stats.groupBy(F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(scored).alias("scored_matches"),
+        F.count_if(home_pts == 3).alias("home_wins"),
+        F.count_if(home_pts == 1).alias("draws"),
+        F.count_if(home_pts == 0).alias("away_wins"),
+        F.avg(F.when(scored, F.col("home_goals_scored") + F.col("away_goals_scored"))).alias(
+            "goals_per_scored_match"
+        ),
+    )

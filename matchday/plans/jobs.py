@@ -315,6 +315,10 @@ def points_leaders(spark: SparkSession, base_dir: str, day: dt.date | None = Non
     return matches.points_leaders(Tables(spark, base_dir).sides(), day)
 
 
+def match_outcomes_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return matches.match_outcomes_by_day(Tables(spark, base_dir, stage=False).match_stats())
+
+
 # Data quality -------------------------------------------------------------
 
 

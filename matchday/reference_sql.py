@@ -626,4 +626,16 @@ FROM report_requests
         """SELECT user_id, CAST(sum(hp + ap) AS BIGINT) AS total_points_won
            FROM MU WHERE user_id IS NOT NULL GROUP BY user_id""",
     ),
+    "match_outcomes_by_day": _with(
+        CURATED + MATCH,
+        """SELECT CAST(start_time AS DATE) AS day, count(*) AS matches,
+             count(*) FILTER (WHERE home_goals_scored IS NOT NULL AND away_goals_scored IS NOT NULL)
+               AS scored_matches,
+             count(*) FILTER (WHERE home_user_points = 3) AS home_wins,
+             count(*) FILTER (WHERE home_user_points = 1) AS draws,
+             count(*) FILTER (WHERE home_user_points = 0) AS away_wins,
+             avg(CASE WHEN home_goals_scored IS NOT NULL AND away_goals_scored IS NOT NULL
+                      THEN home_goals_scored + away_goals_scored END) AS goals_per_scored_match
+           FROM MS GROUP BY 1""",
+    ),
 }
