@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from matchday.functions import utc_day
+from matchday.functions import group_key, utc_day
 from matchday.operators.cleaning import drop_invalid_events, keep_earliest_copy
 from matchday.operators.curation import CURATORS, curate_matches, curate_registrations, curate_session_pings
 from matchday.operators.matches import with_match_duration, with_match_points
@@ -210,25 +210,41 @@ class TelemetryStream:
             self._update_matches(changed, after, ids, snap, with_bucket)
 
     def _update_users(self, changed, after, ids, snap, with_bucket) -> None:
+        """Pings, registrations, session fact, sessions and daily partials of
+        the users the batch touched (users of the replaced and of the new
+        copies; null users are one group). Only those users are recomputed,
+        over their whole history; every other row of their buckets is copied.
+        """
         kinds = F.col("event_type").isin(REGISTRATION, SESSION_PING)
         users = changed.where(kinds).select(F.col("event_data.user_id").alias("user_id"))
         touched = _buckets(with_bucket(users, "user_id", "user_bucket"), "user_bucket")
         if not touched:
             return
+        keys_path = f"{snap}/touched_users"
+        if not dataset_complete(self.spark, keys_path):
+            users.select(group_key("user_id").alias("_g")).distinct().write.mode("overwrite").parquet(keys_path)
+        keys = self.spark.read.parquet(keys_path)
+
+        def only(df: DataFrame, how: str) -> DataFrame:
+            return df.withColumn("_g", group_key("user_id")).join(keys, "_g", how).drop("_g")
+
         for store, curate, name in (
             (self.pings, curate_session_pings, "pings"),
             (self.regs, curate_registrations, "regs"),
         ):
             rows = store.rows(touched).join(ids, "event_id", "left_anti").unionByName(curate(after))
             store.replace(with_bucket(rows, "user_id", "user_bucket"), touched, f"{snap}/{name}")
-        pings, regs = self.pings.rows(touched), self.regs.rows(touched)
+        pings = only(self.pings.rows(touched), "left_semi")
+        regs = only(self.regs.rows(touched), "left_semi")
         fact = build_user_session_stats(pings, regs, self.timezones, self.gap_seconds)
+        fact = only(self.fact.rows(touched), "left_anti").unionByName(fact)
         self.fact.replace(with_bucket(fact, "user_id", "user_bucket"), touched, f"{snap}/fact")
         sessions = (
             session_table(sessionize_pings(pings, self.gap_seconds))
             .where(F.col("user_id").isNotNull())
             .select("user_id", "session_start", "session_end", "pings")
         )
+        sessions = only(self.sessions.rows(touched), "left_anti").unionByName(sessions)
         self.sessions.replace(with_bucket(sessions, "user_id", "user_bucket"), touched, f"{snap}/sessions")
         daily = (
             self.sessions.read(touched)
