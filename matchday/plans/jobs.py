@@ -90,8 +90,8 @@ class Tables:
     def matches(self) -> DataFrame:
         return self._curated("match", curation.curate_matches)
 
-    def _fact(self, name: str, build) -> DataFrame:
-        if not self.stage:
+    def _fact(self, name: str, build, stage: bool | None = None) -> DataFrame:
+        if not (self.stage if stage is None else stage):
             return build()
         if name not in self._staged:
             path = f"{self._scratch()}/{name}"
@@ -99,14 +99,17 @@ class Tables:
             self._staged[name] = path
         return self.spark.read.parquet(self._staged[name])
 
-    def stats(self) -> DataFrame:
+    def stats(self, stage: bool | None = None) -> DataFrame:
+        """The session fact; ``stage=False`` keeps it lazy for a job that
+        reads it only once."""
         return self._fact(
             "user_session_stats",
             lambda: sessions.build_user_session_stats(self.pings(), self.registrations(), self.timezones()),
+            stage,
         )
 
-    def match_stats(self) -> DataFrame:
-        return self._fact("match_stats", lambda: matches.build_match_stats(self.matches()))
+    def match_stats(self, stage: bool | None = None) -> DataFrame:
+        return self._fact("match_stats", lambda: matches.build_match_stats(self.matches()), stage)
 
     def sides(self) -> DataFrame:
         return matches.match_sides(self.matches())
@@ -238,7 +241,7 @@ def build_match_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_session_stats_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     path = f"{sources.scratch_folder(spark, 'facts')}/user_session_stats_by_day"
-    pipelines.write_session_stats_by_day(t.stats(), path)
+    pipelines.write_session_stats_by_day(t.stats(stage=False), path)
     return sources.read_dataset(spark, path)
 
 
@@ -262,7 +265,7 @@ def _jdbc_settings(spark: SparkSession) -> tuple[str, dict[str, str]]:
 def publish_stats_to_database(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     url, props = _jdbc_settings(spark)
-    return pipelines.publish_stats_to_database(t.stats(), t.match_stats(), url, props)
+    return pipelines.publish_stats_to_database(t.stats(stage=False), t.match_stats(stage=False), url, props)
 
 
 def read_stats_from_database(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -372,14 +375,14 @@ def validate_timezones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ping_gap_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.ping_gap_histogram(Tables(spark, base_dir).stats())
+    return quality.ping_gap_histogram(Tables(spark, base_dir).stats(stage=False))
 
 
 # Approximate summaries ------------------------------------------------------
 
 
 def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.approx_daily_active_users(Tables(spark, base_dir).stats())
+    return approx.approx_daily_active_users(Tables(spark, base_dir).stats(stage=False))
 
 
 def approx_distinct_users_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -403,7 +406,7 @@ def approx_match_duration_quantiles(spark: SparkSession, base_dir: str) -> DataF
 
 
 def user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.user_profile(Tables(spark, base_dir).stats())
+    return reports.user_profile(Tables(spark, base_dir).stats(stage=False))
 
 
 def user_session_summary_day(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
@@ -412,11 +415,11 @@ def user_session_summary_day(spark: SparkSession, base_dir: str, day=None) -> Da
 
 
 def daily_session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.daily_session_activity(Tables(spark, base_dir).stats())
+    return reports.daily_session_activity(Tables(spark, base_dir).stats(stage=False))
 
 
 def user_day_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.user_day_activity(Tables(spark, base_dir).stats())
+    return reports.user_day_activity(Tables(spark, base_dir).stats(stage=False))
 
 
 def user_report_day(spark: SparkSession, base_dir: str, day=None, user_id=None) -> DataFrame:
@@ -455,12 +458,12 @@ def game_report_day(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
 
 def game_report_all_time(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return reports.game_report(t.stats(), t.sides(), day=None)
+    return reports.game_report(t.stats(stage=False), t.sides(), day=None)
 
 
 def daily_game_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return reports.daily_game_reports(t.stats(), t.sides())
+    return reports.daily_game_reports(t.stats(stage=False), t.sides())
 
 
 def daily_user_reports(spark: SparkSession, base_dir: str) -> DataFrame:
