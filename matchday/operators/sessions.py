@@ -21,6 +21,8 @@ from matchday.schemas import SESSION_STATS_COLUMNS
 GAP_SECONDS = 60
 PING_SECONDS = 60
 CHUNK_SECONDS = 3600
+# A (user, chunk) with more pings than this is cut into finer time slices.
+CHUNK_ROWS = 1_000_000
 
 _TS = "session_timestamp"
 
@@ -64,9 +66,40 @@ def pings_with_registration(pings: DataFrame, registrations_tz: DataFrame) -> Da
     )
 
 
-def _chunked(pings: DataFrame, chunk_seconds: int) -> DataFrame:
-    return pings.withColumn("_g", group_key("user_id")).withColumn(
-        "_c", F.floor(F.unix_seconds(_TS) / F.lit(chunk_seconds))
+def _chunked(pings: DataFrame, chunk_seconds: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Adds the group key ``_g`` and a chunk number ``_c`` that grows with
+    time within a user.
+
+    Chunks are ``chunk_seconds`` wide, except that a (user, chunk) holding
+    more than ``chunk_rows`` pings is cut into slices of
+    ``chunk_seconds * chunk_rows / count`` seconds (at least one second), so
+    even a user sending a third of all pings is spread over many tasks. The
+    hot chunks are found by a grouped count; there are at most
+    (pings / ``chunk_rows``) of them, and the planner broadcasts that list
+    when it is small and shuffles otherwise.
+    """
+    secs = F.unix_seconds(_TS)
+    base = pings.withColumn("_g", group_key("user_id")).withColumn(
+        "_coarse", F.floor(secs / F.lit(chunk_seconds))
+    )
+    hot = (
+        base.groupBy("_g", "_coarse")
+        .count()
+        .where(F.col("count") > F.lit(chunk_rows))
+        .select(
+            "_g",
+            "_coarse",
+            F.greatest(
+                F.lit(1), F.floor(F.lit(chunk_seconds * chunk_rows) / F.col("count"))
+            ).alias("_w"),
+        )
+    )
+    offset = secs - F.col("_coarse") * F.lit(chunk_seconds)
+    fine = F.when(F.col("_w").isNull(), F.lit(0)).otherwise(F.floor(offset / F.col("_w")))
+    return (
+        base.join(hot, ["_g", "_coarse"], "left")
+        .withColumn("_c", F.col("_coarse") * F.lit(chunk_seconds) + fine)
+        .drop("_coarse", "_w")
     )
 
 
@@ -90,6 +123,7 @@ def sequence_pings(
     pings: DataFrame,
     gap_seconds: int = GAP_SECONDS,
     chunk_seconds: int = CHUNK_SECONDS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Per ping, in (time, event id) order within its user (null users are
     one group): the previous ping's time, the whole seconds since it, the
@@ -99,7 +133,7 @@ def sequence_pings(
 
     Keeps the chunk columns ``_g`` and ``_c`` for later per-chunk steps.
     """
-    chunked = _chunked(pings.select("event_id", "user_id", "type", _TS), chunk_seconds)
+    chunked = _chunked(pings.select("event_id", "user_id", "type", _TS), chunk_seconds, chunk_rows)
     joined = chunked.join(_chunk_carry(chunked), ["_g", "_c"])
     w = Window.partitionBy("_g", "_c").orderBy(_TS, "event_id")
     ts = F.col(_TS)
@@ -149,9 +183,10 @@ def sessionize_pings(
     pings: DataFrame,
     gap_seconds: int = GAP_SECONDS,
     chunk_seconds: int = CHUNK_SECONDS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Pings alone cut into numbered sessions by the gap rule."""
-    return number_sessions(sequence_pings(pings, gap_seconds, chunk_seconds)).select(
+    return number_sessions(sequence_pings(pings, gap_seconds, chunk_seconds, chunk_rows)).select(
         "event_id",
         "user_id",
         _TS,
@@ -213,6 +248,7 @@ def build_user_session_stats(
     timezones: DataFrame,
     gap_seconds: int = GAP_SECONDS,
     chunk_seconds: int = CHUNK_SECONDS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """The per-ping fact: pings with registration and local time, gap to the
     previous row, running duration and new-session flag.
@@ -224,7 +260,7 @@ def build_user_session_stats(
     (gap 0, not a new session), and the running duration of a user with
     several registrations is 0 rather than null on the first ping.
     """
-    sequenced = sequence_pings(pings, gap_seconds, chunk_seconds)
+    sequenced = sequence_pings(pings, gap_seconds, chunk_seconds, chunk_rows)
     copies = _registration_copies(registrations_with_timezone(registrations, timezones))
     joined = sequenced.join(copies, "user_id", "left")
     later = F.coalesce(~F.col("_is_first"), F.lit(False))
