@@ -35,7 +35,7 @@ def stream_result(spark, data_root, tmp_path_factory):
     source = str(tmp_path_factory.mktemp("source"))
     root = str(tmp_path_factory.mktemp("state"))
     files = _arrival_files(t.events(), staged, 4)
-    stores = dict(curated=True, users=True, matches=True, max_files_per_trigger=1)
+    stores = dict(curated=True, users=True, matches=True, max_files_per_trigger=1, buckets=8)
     for f in files[:2]:
         os.link(f, os.path.join(source, os.path.basename(f)))
     run_telemetry_stream(spark, source, root, t.timezones(), "*.parquet", **stores)
@@ -124,7 +124,7 @@ def test_bounded_pairs_forget_old_events(spark, data_root, tmp_path):
     bound = 6 * 3600
     sink = run_telemetry_stream(
         spark, source, str(tmp_path / "state"), t.timezones(), "*.parquet",
-        max_files_per_trigger=1, matches=True, max_pair_gap_seconds=bound,
+        max_files_per_trigger=1, matches=True, max_pair_gap_seconds=bound, buckets=8,
     )
     want = t.match_stats().where(F.abs("match_duration") <= bound)
     assert normalized(sink.pair_rows().collect()) == normalized(want.collect())
