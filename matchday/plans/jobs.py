@@ -144,34 +144,41 @@ def _store(spark: SparkSession, df: DataFrame, name: str, **kw) -> DataFrame:
 
 
 def clean_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned log: valid rows only, one per event id (earliest copy wins), all kinds."""
     return Tables(spark, base_dir).cleaned()
 
 
 def parse_event_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The JSON line delivery parsed under the fixed event schema; bad lines become null rows."""
     return sources.parse_event_lines(Tables(spark, base_dir).lines())
 
 
 def quarantine_invalid_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every raw row curation rejects, with its reason, apart from the curated data."""
     t = Tables(spark, base_dir)
     return _store(spark, cleaning.quarantine_invalid_events(t.events()), "quarantine")
 
 
 def curate_registration_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the curated registrations (flattened payload, UTC registration time)."""
     t = Tables(spark, base_dir, stage=False)
     return _store(spark, t.registrations(), "registration")
 
 
 def curate_session_ping_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the curated session pings (user, ping type, UTC time)."""
     t = Tables(spark, base_dir, stage=False)
     return _store(spark, t.pings(), "session_ping")
 
 
 def curate_match_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the curated match events, labelled starts or ends."""
     t = Tables(spark, base_dir, stage=False)
     return _store(spark, t.matches(), "match")
 
 
 def curate_event_log(spark: SparkSession, base_dir: str, sort_by_time: bool = False) -> DataFrame:
+    """Clean the log once and store all three curated datasets; returns rows per dataset."""
     t = Tables(spark, base_dir)
     root = sources.scratch_folder(spark, "curated")
     paths = pipelines.curate_event_log(t.events(), root, sort_by_time=sort_by_time)
@@ -186,6 +193,7 @@ def restart_curation(spark: SparkSession, base_dir: str, root: str) -> DataFrame
 
 
 def curate_event_lines_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curate one JSON line delivery into its own three datasets; returns rows per dataset."""
     t = Tables(spark, base_dir)
     root = sources.scratch_folder(spark, "delivery")
     paths = pipelines.curate_event_log(sources.parse_event_lines(t.lines()), root)
@@ -239,6 +247,7 @@ def build_match_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_session_stats_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the session fact in one folder per UTC day so one-day reads prune to it."""
     t = Tables(spark, base_dir)
     path = f"{sources.scratch_folder(spark, 'facts')}/user_session_stats_by_day"
     pipelines.write_session_stats_by_day(t.stats(stage=False), path)
@@ -263,6 +272,7 @@ def _jdbc_settings(spark: SparkSession) -> tuple[str, dict[str, str]]:
 
 
 def publish_stats_to_database(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace both fact tables in a JDBC database; returns the rows the database holds."""
     t = Tables(spark, base_dir)
     url, props = _jdbc_settings(spark)
     return pipelines.publish_stats_to_database(t.stats(stage=False), t.match_stats(stage=False), url, props)
@@ -283,11 +293,13 @@ def read_stats_from_database(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def registrations_with_timezone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registrations with their country's zone and local registration time."""
     t = Tables(spark, base_dir, stage=False)
     return sessions.registrations_with_timezone(t.registrations(), t.timezones())
 
 
 def pings_with_registration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ping with its user's registration(s); unregistered users keep their pings."""
     t = Tables(spark, base_dir)
     return sessions.pings_with_registration(
         t.pings(), sessions.registrations_with_timezone(t.registrations(), t.timezones())
@@ -295,30 +307,37 @@ def pings_with_registration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sessionize_pings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pings with gap to the previous ping, new-session flag and session number."""
     return sessions.sessionize_pings(Tables(spark, base_dir).pings())
 
 
 def session_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per play session: start, end, pings, counted play seconds and span."""
     return sessions.session_table(sessions.sessionize_pings(Tables(spark, base_dir).pings()))
 
 
 def pair_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every match start paired with every end of the same match."""
     return matches.pair_matches(Tables(spark, base_dir).matches())
 
 
 def user_match_totals(spark: SparkSession, base_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Per user: matches, match seconds and home and away points (one day or all time)."""
     return matches.user_match_totals(Tables(spark, base_dir).sides(), day)
 
 
 def user_total_points(spark: SparkSession, base_dir: str, day: dt.date | None = None) -> DataFrame:
+    """League points per user, home and away together (one day or all time)."""
     return matches.user_total_points(Tables(spark, base_dir).sides(), day)
 
 
 def points_leaders(spark: SparkSession, base_dir: str, day: dt.date | None = None) -> DataFrame:
+    """The users with the top points total, ties included (one day or all time)."""
     return matches.points_leaders(Tables(spark, base_dir).sides(), day)
 
 
 def match_outcomes_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of match start: matches, home wins, draws, away wins and goals."""
     return matches.match_outcomes_by_day(Tables(spark, base_dir, stage=False).match_stats())
 
 
@@ -326,32 +345,39 @@ def match_outcomes_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_log_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per raw event kind: rows, null ids and times, repeated ids, time range."""
     return quality.event_log_quality_summary(Tables(spark, base_dir).events())
 
 
 def conflicting_event_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event ids sent with different contents, and the copy curation keeps."""
     return quality.conflicting_event_ids(Tables(spark, base_dir).events())
 
 
 def unpaired_match_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated match starts without an end and ends without a start."""
     return quality.unpaired_match_events(Tables(spark, base_dir).matches())
 
 
 def suspicious_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paired matches with reversed times, missing scores, repeats or self-play."""
     t = Tables(spark, base_dir)
     return quality.suspicious_matches(t.match_stats(), t.matches())
 
 
 def users_without_registration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who ping or play but never registered."""
     t = Tables(spark, base_dir)
     return quality.users_without_registration(t.registrations(), t.pings(), t.matches())
 
 
 def users_registered_twice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with more than one registration, which doubles their pings in the fact."""
     return quality.users_registered_twice(Tables(spark, base_dir, stage=False).registrations())
 
 
 def countries_without_timezone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registration countries with no zone, so their local times are null."""
     t = Tables(spark, base_dir, stage=False)
     return quality.countries_without_timezone(t.registrations(), t.timezones())
 
@@ -362,6 +388,7 @@ def validate_event_values(
     first_day: dt.date = SEASON_FIRST_DAY,
     last_day: dt.date = SEASON_LAST_DAY,
 ) -> DataFrame:
+    """Store every broken value rule (devices, ping types, season) per event."""
     t = Tables(spark, base_dir)
     violations = quality.validate_event_values(
         t.registrations(), t.pings(), t.matches(), first_day, last_day
@@ -370,11 +397,13 @@ def validate_event_values(
 
 
 def validate_timezones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zone table rows with a null value, a repeated country or an unknown zone."""
     t = Tables(spark, base_dir)
     return quality.validate_timezones(t.timezones(), quality.known_zone_names(spark))
 
 
 def ping_gap_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and users per gap between consecutive pings, and whether it starts a session."""
     return quality.ping_gap_histogram(Tables(spark, base_dir).stats(stage=False))
 
 
@@ -382,23 +411,28 @@ def ping_gap_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct active users per UTC day (HyperLogLog++)."""
     return approx.approx_daily_active_users(Tables(spark, base_dir).stats(stage=False))
 
 
 def approx_distinct_users_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct registered users per country (HyperLogLog++)."""
     return approx.approx_distinct_users_per_country(Tables(spark, base_dir, stage=False).registrations())
 
 
 def approx_heavy_pingers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users sending an outsized share of pings, from a frequent-items sketch."""
     return approx.approx_heavy_pingers(Tables(spark, base_dir, stage=False).pings())
 
 
 def approx_session_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: sessions and approximate quantiles of pings per session."""
     table = sessions.session_table(sessions.sessionize_pings(Tables(spark, base_dir).pings()))
     return approx.approx_session_length_quantiles(table)
 
 
 def approx_match_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: paired matches and approximate quantiles of their duration."""
     return approx.approx_match_duration_quantiles(Tables(spark, base_dir).match_stats())
 
 
@@ -406,23 +440,28 @@ def approx_match_duration_quantiles(spark: SparkSession, base_dir: str) -> DataF
 
 
 def user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: country, registration time, zone and local time of the first registration."""
     return reports.user_profile(Tables(spark, base_dir).stats(stage=False))
 
 
 def user_session_summary_day(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
+    """Per user for one day: last login, days since it, sessions, session seconds, profile."""
     stats = Tables(spark, base_dir).stats()
     return reports.user_session_summary(stats, day if day is not None else latest_start_day(stats))
 
 
 def daily_session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day with a session start: active users, sessions and mean sessions per user."""
     return reports.daily_session_activity(Tables(spark, base_dir).stats(stage=False))
 
 
 def user_day_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and day: session starts, continuation pings and counted session seconds."""
     return reports.user_day_activity(Tables(spark, base_dir).stats(stage=False))
 
 
 def user_report_day(spark: SparkSession, base_dir: str, day=None, user_id=None) -> DataFrame:
+    """User-level report for one UTC day (default: the latest day with a session start)."""
     t = Tables(spark, base_dir)
     stats = t.stats()
     day = day if day is not None else latest_start_day(stats)
@@ -430,11 +469,13 @@ def user_report_day(spark: SparkSession, base_dir: str, day=None, user_id=None)
 
 
 def user_report_all_time(spark: SparkSession, base_dir: str, as_of=None, user_id=None) -> DataFrame:
+    """User-level report over the whole log, recency measured to ``as_of`` (default today)."""
     t = Tables(spark, base_dir)
     return reports.user_report(t.stats(), t.sides(), day=None, as_of=as_of, user_id=user_id)
 
 
 def user_report_one_user_day(spark: SparkSession, base_dir: str, day=None, user_id=None) -> DataFrame:
+    """The one-day user report of one user (default: the user with most sessions)."""
     t = Tables(spark, base_dir)
     stats = t.stats()
     day = day if day is not None else latest_start_day(stats)
@@ -443,6 +484,7 @@ def user_report_one_user_day(spark: SparkSession, base_dir: str, day=None, user_
 
 
 def user_report_one_user_all_time(spark: SparkSession, base_dir: str, as_of=None, user_id=None) -> DataFrame:
+    """The all-time user report of one user (default: the user with most sessions)."""
     t = Tables(spark, base_dir)
     stats = t.stats()
     user_id = user_id if user_id is not None else busiest_user(stats)
@@ -450,6 +492,7 @@ def user_report_one_user_all_time(spark: SparkSession, base_dir: str, as_of=None
 
 
 def game_report_day(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
+    """Game-level report for one UTC day (default: the latest day with a session start)."""
     t = Tables(spark, base_dir)
     stats = t.stats()
     day = day if day is not None else latest_start_day(stats)
@@ -457,21 +500,25 @@ def game_report_day(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
 
 
 def game_report_all_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Game-level report over the whole log."""
     t = Tables(spark, base_dir)
     return reports.game_report(t.stats(stage=False), t.sides(), day=None)
 
 
 def daily_game_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The one-day game report for every day, in one pass."""
     t = Tables(spark, base_dir)
     return reports.daily_game_reports(t.stats(stage=False), t.sides())
 
 
 def daily_user_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The one-day user report for every user and every day, in one pass."""
     t = Tables(spark, base_dir)
     return reports.daily_user_reports(t.stats(), t.sides())
 
 
 def publish_daily_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store daily game and user reports partitioned by day; returns days and rows."""
     t = Tables(spark, base_dir)
     root = sources.scratch_folder(spark, "daily_reports")
     paths = pipelines.publish_daily_reports(t.stats(), t.sides(), root)
@@ -485,10 +532,12 @@ def publish_daily_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw report requests turned into typed parameters, or rejected with a reason."""
     return requests.validate_report_requests(Tables(spark, base_dir).requests())
 
 
 def answer_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid report request answered with the report rows it asks for."""
     t = Tables(spark, base_dir)
     raw = t.requests()
     return requests.answer_report_requests(

@@ -49,26 +49,32 @@ def _run(spark: SparkSession, base_dir: str, **stores) -> TelemetryStream:
 
 
 def stream_curate_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curate the log as a stream into the three datasets; returns rows per dataset."""
     return _run(spark, base_dir, curated=True).curated_counts()
 
 
 def stream_user_session_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintain the per-ping session fact on the stream; returns the final fact."""
     return _run(spark, base_dir, users=True).fact.rows()
 
 
 def stream_sessionize_pings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintain one row per session of non-null users on the stream."""
     return _run(spark, base_dir, users=True).sessions.rows()
 
 
 def stream_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintain daily active users and sessions on the stream; returns the final days."""
     return _run(spark, base_dir, users=True).daily_activity()
 
 
 def stream_pair_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pair starts and ends within six hours on the stream; returns the stored pairs."""
     return _run(spark, base_dir, matches=True, max_pair_gap_seconds=MAX_PAIR_GAP_SECONDS).pair_rows()
 
 
 def stream_points_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintain every user's league points on the stream; returns the standings."""
     return _run(spark, base_dir, matches=True).standings()
 
 
