@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday.functions import event_time, utc_day
+from matchday.operators.joins import left_join_non_null
 from matchday.schemas import MATCH_END, MATCH_START
 
 # The value rules the event log documents: devices, ping types and the season.
@@ -84,7 +85,7 @@ def unpaired_match_events(match_events: DataFrame) -> DataFrame:
     end, ends whose match has no start, and every event without a match id."""
     counts = _per_match_counts(match_events)
     return (
-        match_events.join(counts, "match_id", "left")
+        left_join_non_null(match_events, counts, "match_id")
         .where(
             F.col("match_id").isNull()
             | ((F.col("match_status") == MATCH_START) & (F.col("_ends") == 0))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions import group_key, local_wall_clock, seconds_between
+from matchday.operators.joins import left_join_non_null
 from matchday.schemas import SESSION_STATS_COLUMNS
 
 GAP_SECONDS = 60
@@ -54,7 +55,7 @@ def pings_with_registration(pings: DataFrame, registrations_tz: DataFrame) -> Da
     regs = registrations_tz.select(
         "user_id", "country", "registration_timestamp", "timezone", "registration_local_datetime"
     )
-    return pings.join(regs, "user_id", "left").select(
+    return left_join_non_null(pings, regs, "user_id").select(
         "user_id",
         "event_id",
         "type",
@@ -262,7 +263,7 @@ def build_user_session_stats(
     """
     sequenced = sequence_pings(pings, gap_seconds, chunk_seconds, chunk_rows)
     copies = _registration_copies(registrations_with_timezone(registrations, timezones))
-    joined = sequenced.join(copies, "user_id", "left")
+    joined = left_join_non_null(sequenced, copies, "user_id")
     later = F.coalesce(~F.col("_is_first"), F.lit(False))
     several = F.coalesce(F.col("_regs") >= 2, F.lit(False))
     return joined.select(
