@@ -47,3 +47,16 @@ def test_stored_fact_day_filter_reaches_the_scan(spark, data_root, scratch):
 
     df = spark.read.parquet(path).where(utc_day("session_timestamp") == F.lit("2025-10-20").cast("date"))
     assert "PushedFilters: [IsNotNull(session_timestamp), GreaterThanOrEqual" in _plan(df)
+
+
+def test_session_windows_are_chunked(spark, data_root):
+    """No window over the pings is partitioned by the user alone; only the
+    small per-chunk summary is."""
+    import re
+
+    t = jobs.Tables(spark, os.path.join(data_root, "sf0.001"), stage=False)
+    plan = _plan(t.stats())
+    specs = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[", plan)
+    assert specs, plan
+    per_ping = [s for s in specs if "_c#" in s]
+    assert per_ping and all("_g#" in s for s in per_ping)
