@@ -67,50 +67,54 @@ def pings_with_registration(pings: DataFrame, registrations_tz: DataFrame) -> Da
     )
 
 
-def _chunked(pings: DataFrame, chunk_seconds: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Adds the group key ``_g`` and a chunk number ``_c`` that grows with
-    time within a user.
+def _chunked(
+    pings: DataFrame, chunk_seconds: int, chunk_rows: int = CHUNK_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each user's pings into time chunks; returns the pings with a group
+    key ``_g`` and a chunk number ``_c`` that grows with time within a user,
+    and one summary row per chunk (``_first`` and ``_last`` ping time).
 
     Chunks are ``chunk_seconds`` wide, except that a (user, chunk) holding
     more than ``chunk_rows`` pings is cut into slices of
     ``chunk_seconds * chunk_rows / count`` seconds (at least one second), so
-    even a user sending a third of all pings is spread over many tasks. The
-    hot chunks are found by a grouped count; there are at most
-    (pings / ``chunk_rows``) of them, and the planner broadcasts that list
-    when it is small and shuffles otherwise.
+    even a user sending a third of all pings is spread over many tasks. One
+    grouped aggregate gives every coarse chunk's count, first and last time;
+    only the hot chunks, at most (pings / ``chunk_rows``) of them, are
+    aggregated again per slice. The planner broadcasts the hot list when it
+    is small and shuffles otherwise.
     """
     secs = F.unix_seconds(_TS)
     base = pings.withColumn("_g", group_key("user_id")).withColumn(
         "_coarse", F.floor(secs / F.lit(chunk_seconds))
     )
-    hot = (
-        base.groupBy("_g", "_coarse")
-        .count()
-        .where(F.col("count") > F.lit(chunk_rows))
-        .select(
-            "_g",
-            "_coarse",
-            F.greatest(
-                F.lit(1), F.floor(F.lit(chunk_seconds * chunk_rows) / F.col("count"))
-            ).alias("_w"),
-        )
+    coarse = base.groupBy("_g", "_coarse").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(_TS).alias("_first"), F.max(_TS).alias("_last")
+    )
+    hot = coarse.where(F.col("_n") > F.lit(chunk_rows)).select(
+        "_g",
+        "_coarse",
+        F.greatest(F.lit(1), F.floor(F.lit(chunk_seconds * chunk_rows) / F.col("_n"))).alias("_w"),
     )
     offset = secs - F.col("_coarse") * F.lit(chunk_seconds)
     fine = F.when(F.col("_w").isNull(), F.lit(0)).otherwise(F.floor(offset / F.col("_w")))
-    return (
-        base.join(hot, ["_g", "_coarse"], "left")
-        .withColumn("_c", F.col("_coarse") * F.lit(chunk_seconds) + fine)
-        .drop("_coarse", "_w")
+    chunked = base.join(hot, ["_g", "_coarse"], "left").withColumn(
+        "_c", F.col("_coarse") * F.lit(chunk_seconds) + fine
     )
+    sliced = (
+        chunked.where(F.col("_w").isNotNull())
+        .groupBy("_g", "_c")
+        .agg(F.min(_TS).alias("_first"), F.max(_TS).alias("_last"))
+    )
+    whole = coarse.join(hot, ["_g", "_coarse"], "left_anti").select(
+        "_g", (F.col("_coarse") * F.lit(chunk_seconds)).alias("_c"), "_first", "_last"
+    )
+    return chunked.drop("_coarse", "_w"), whole.unionByName(sliced)
 
 
-def _chunk_carry(chunked: DataFrame) -> DataFrame:
+def _chunk_carry(per_chunk: DataFrame) -> DataFrame:
     """Per (user, chunk): the last ping time of the user's previous non-empty
     chunk, and the user's first ping time. One row per chunk, so even a hot
-    user has only (time span / chunk width) rows here."""
-    per_chunk = chunked.groupBy("_g", "_c").agg(
-        F.min(_TS).alias("_first"), F.max(_TS).alias("_last")
-    )
+    user has at most (time span / slice width) rows here."""
     by_user = Window.partitionBy("_g")
     return per_chunk.select(
         "_g",
@@ -134,8 +138,10 @@ def sequence_pings(
 
     Keeps the chunk columns ``_g`` and ``_c`` for later per-chunk steps.
     """
-    chunked = _chunked(pings.select("event_id", "user_id", "type", _TS), chunk_seconds, chunk_rows)
-    joined = chunked.join(_chunk_carry(chunked), ["_g", "_c"])
+    chunked, per_chunk = _chunked(
+        pings.select("event_id", "user_id", "type", _TS), chunk_seconds, chunk_rows
+    )
+    joined = chunked.join(_chunk_carry(per_chunk), ["_g", "_c"])
     w = Window.partitionBy("_g", "_c").orderBy(_TS, "event_id")
     ts = F.col(_TS)
     prev = F.coalesce(F.lag(ts).over(w), F.col("_carry"))
