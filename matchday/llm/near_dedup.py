@@ -214,7 +214,8 @@ def near_duplicates(
         cuts = np.append(group_starts(table.column("task").to_numpy()), len(sets))
         return np.concatenate([a + linked_groups(sets[a:b], percent) for a, b in zip(cuts, cuts[1:], strict=False)])
 
-    texts = compared_in_blocks(close, "component").join(rows, "node").repartition("task").sortWithinPartitions("task", "node")
+    # The texts are dealt by id at every size, also where the close documents would fit into a broadcast.
+    texts = compared_in_blocks(close, "component").hint("merge").join(rows, "node").repartition("task").sortWithinPartitions("task", "node")
     components = connected_components(texts.mapInArrow(_links(confirmed), "a long, b long"))
 
     classes = classes.select("same", F.col("node").alias("first")).join(components.withColumnRenamed("node", "first"), "first", "left")
