@@ -10,10 +10,12 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +24,27 @@ from matchday.llm.words import small_batches
 
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 60
-TRIE_NODES, KNOWN_WORDS, KNOWN_PAIRS = 500_000, 400_000, 400_000
+TRIE_NODES, KNOWN_WORDS, KNOWN_PAIRS = 400_000, 300_000, 300_000
+
+
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes that each token of a byte-level vocabulary stands for."""
+    # Printable bytes stand for themselves in the file; the others for 256, 257, ...
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    tokens = {i: bytes(byte_of[c] for c in t) for t, i in spec["model"]["vocab"].items() if t not in special}
+    return tokens | {i: t.encode() for t, i in special.items()}
 
 
 class Merges:
     """The merge rules of a vocabulary, and which tokens stay apart side by side."""
 
     def __init__(self, spec: dict):
-        # Printable bytes stand for themselves in the file; the others for 256, 257, ...
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocab = spec["model"]["vocab"]
-        self.bytes_of = {i: bytes(byte_of[c] for c in t) for t, i in vocab.items() if t not in self.special}
-        self.id_of = {b: i for i, b in self.bytes_of.items()}
-        self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
+        self.bytes_of = token_bytes(spec)
+        self.id_of = {b: i for i, b in self.bytes_of.items() if i not in self.special.values()}
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -133,8 +141,8 @@ class PrefixTrie:
 
 
 class Encoder(dict):
-    """Maps each word to its ids; a word is encoded when it is first seen. A
-    bounded number of words and prefixes is kept."""
+    """Maps each word to its ids, packed as 32-bit numbers; a word is encoded when
+    it is first seen. A bounded number of words and prefixes is kept."""
 
     def __init__(self, path: str):
         import regex
@@ -145,11 +153,12 @@ class Encoder(dict):
         self.words = regex.compile(WORD).findall
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.merges.special)) + ")") if self.merges.special else None
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self[word] = self.trie.encode(word.encode())
-        return ids
+    def __missing__(self, word: str) -> bytes:
+        ids = self.trie.encode(word.encode())
+        packed = self[word] = pack(f"={len(ids)}i", *ids)
+        return packed
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text; the strings of special tokens become those tokens."""
         if len(self) > KNOWN_WORDS:
             self.clear()
@@ -158,14 +167,29 @@ class Encoder(dict):
         if len(self.merges.known) > KNOWN_PAIRS:
             self.merges.known.clear()
         parts = self.specials.split(text) if self.specials else [text]
-        ids = list(chain.from_iterable(map(self.__getitem__, self.words(parts[0]))))
+        ids = [b"".join(map(self.__getitem__, self.words(parts[0])))]
         for special, part in zip(parts[1::2], parts[2::2], strict=True):
-            ids.append(self.merges.special[special])
-            ids += chain.from_iterable(map(self.__getitem__, self.words(part)))
-        return ids
+            ids += [pack("=i", self.merges.special[special]), *map(self.__getitem__, self.words(part))]
+        return np.frombuffer(b"".join(ids), dtype=np.int32)
+
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.merges.bytes_of.__getitem__, ids)).decode(errors="replace")
+class Decoder:
+    """The bytes of all tokens in one array, from which texts are put together."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            tokens = token_bytes(json.load(f))
+        self.size = np.zeros(max(tokens) + 1, dtype=np.int64)
+        for i, t in tokens.items():
+            self.size[i] = len(t)
+        self.start = np.cumsum(self.size) - self.size
+        self.data = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        size = self.size[ids]
+        ends = np.cumsum(size)
+        places = np.repeat(self.start[ids] - ends + size, size) + np.arange(size.sum())
+        return self.data[places].tobytes().decode(errors="replace")
 
 
 @lru_cache(maxsize=2)
@@ -173,6 +197,11 @@ def load_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+@lru_cache(maxsize=2)
+def load_decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id_col``, ``ids``): the token ids of each whole text.
 
@@ -186,7 +215,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = load_encoder(tokenizer)
         for batch in small_batches(batches):
-            ids = [np.array(own.encode(t or ""), dtype=np.int32) for t in batch.column("text").to_pylist()]
+            ids = [own.encode(t or "") for t in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["id", "ids"])
 
@@ -201,10 +230,10 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     ``decoded`` is replaced."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = load_encoder(tokenizer)
+        own = load_decoder(tokenizer)
         for batch in batches:
             ids = batch.column("ids")
-            values, ends = ids.flatten().to_pylist(), np.cumsum([0, *(n or 0 for n in pa.compute.list_value_length(ids).to_pylist())])
+            values, ends = ids.flatten().to_numpy(), np.cumsum([0, *(n or 0 for n in pc.list_value_length(ids).to_pylist())])
             texts = [own.decode(values[a:b]) for a, b in pairwise(ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 

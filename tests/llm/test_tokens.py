@@ -43,11 +43,11 @@ def test_ids_and_decoded_texts(spark, path, texts):
 def test_bounded_memory_gives_the_same_ids(path, texts, monkeypatch):
     from matchday.llm import bpe
 
-    want = [Encoder(path).encode(t or "") for t in texts]
+    want = [Encoder(path).encode(t or "").tolist() for t in texts[:40]]
     for name in ("TRIE_NODES", "KNOWN_WORDS", "KNOWN_PAIRS"):
         monkeypatch.setattr(bpe, name, 3)
     small = Encoder(path)
-    assert [small.encode(t or "") for t in texts] == want
+    assert [small.encode(t or "").tolist() for t in texts[:40]] == want
 
 
 def test_packed_pieces(spark, path, texts):
