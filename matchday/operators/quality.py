@@ -250,10 +250,12 @@ def known_zone_names(spark: SparkSession) -> DataFrame:
 def validate_timezones(timezones: DataFrame, known_zones: DataFrame) -> DataFrame:
     """Zone table rows with a problem, the first that applies: a null value, a
     country listed twice, or a zone name unknown to the time-zone rules (fixed
-    offsets such as ``+01:00`` count as known)."""
+    offsets such as ``+01:00`` count as known, up to 18 hours either way)."""
     repeats = timezones.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
     known = known_zones.select("timezone", F.lit(True).alias("_known")).distinct()
-    offset = F.col("timezone").rlike(r"^(UTC|GMT|UT)?[+-]\d{1,2}(:\d{2})?(:\d{2})?$") | F.col(
+    offset = F.col("timezone").rlike(
+        r"^(UTC|GMT|UT)?[+-]((0?\d|1[0-7])(:[0-5]\d){0,2}|18(:00){0,2})$"
+    ) | F.col(
         "timezone"
     ).isin("Z", "UTC", "GMT")
     problem = (

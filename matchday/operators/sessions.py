@@ -129,6 +129,7 @@ def sequence_pings(
     gap_seconds: int = GAP_SECONDS,
     chunk_seconds: int = CHUNK_SECONDS,
     chunk_rows: int = CHUNK_ROWS,
+    per_user: DataFrame | None = None,
 ) -> DataFrame:
     """Per ping, in (time, event id) order within its user (null users are
     one group): the previous ping's time, the whole seconds since it, the
@@ -136,12 +137,17 @@ def sequence_pings(
     a first ping with no same-second partner) and ``is_new_session`` (first
     ping, or a gap over ``gap_seconds``). The ping type is ignored.
 
-    Keeps the chunk columns ``_g`` and ``_c`` for later per-chunk steps.
+    Keeps the chunk columns ``_g`` and ``_c`` for later per-chunk steps. The
+    columns of ``per_user`` (one row per ``_g``) are added: they join the small
+    chunk table and reach the pings with it, so pings are never dealt by user.
     """
     chunked, per_chunk = _chunked(
         pings.select("event_id", "user_id", "type", _TS), chunk_seconds, chunk_rows
     )
-    joined = chunked.join(_chunk_carry(per_chunk), ["_g", "_c"])
+    carry, added = _chunk_carry(per_chunk), []
+    if per_user is not None:
+        carry, added = carry.join(per_user, "_g", "left"), [c for c in per_user.columns if c != "_g"]
+    joined = chunked.join(carry, ["_g", "_c"])
     w = Window.partitionBy("_g", "_c").orderBy(_TS, "event_id")
     ts = F.col(_TS)
     prev = F.coalesce(F.lag(ts).over(w), F.col("_carry"))
@@ -163,6 +169,7 @@ def sequence_pings(
         (first | (diff > F.lit(gap_seconds))).alias("is_new_session"),
         "_g",
         "_c",
+        *added,
     )
 
 
@@ -226,29 +233,6 @@ def session_table(sessionized: DataFrame, ping_seconds: int = PING_SECONDS) -> D
     )
 
 
-def _registration_copies(registrations_tz: DataFrame) -> DataFrame:
-    """Registrations with ``_is_first`` (the user's first in (time, country)
-    order) and ``_regs`` (how many the user has). Found by a grouped ``min``
-    and a join, not a window, so a user with very many registrations is
-    combined before the shuffle."""
-    regs = registrations_tz.where(F.col("user_id").isNotNull())
-    firsts = regs.groupBy("user_id").agg(
-        F.min(F.struct("registration_timestamp", "country", "event_id"))["event_id"].alias(
-            "_first_reg"
-        ),
-        F.count(F.lit(1)).alias("_regs"),
-    )
-    return regs.join(firsts, "user_id").select(
-        "user_id",
-        "country",
-        "registration_timestamp",
-        "timezone",
-        "registration_local_datetime",
-        (F.col("event_id") == F.col("_first_reg")).alias("_is_first"),
-        "_regs",
-    )
-
-
 def build_user_session_stats(
     pings: DataFrame,
     registrations: DataFrame,
@@ -267,20 +251,26 @@ def build_user_session_stats(
     (gap 0, not a new session), and the running duration of a user with
     several registrations is 0 rather than null on the first ping.
     """
-    sequenced = sequence_pings(pings, gap_seconds, chunk_seconds, chunk_rows)
-    copies = _registration_copies(registrations_with_timezone(registrations, timezones))
-    joined = left_join_non_null(sequenced, copies, "user_id")
-    later = F.coalesce(~F.col("_is_first"), F.lit(False))
-    several = F.coalesce(F.col("_regs") >= 2, F.lit(False))
+    copy = F.struct("registration_timestamp", "country", "event_id", "timezone", "registration_local_datetime")
+    copies = (
+        registrations_with_timezone(registrations, timezones)
+        .where(F.col("user_id").isNotNull())
+        .groupBy(group_key("user_id").alias("_g"))
+        .agg(F.sort_array(F.collect_list(copy)).alias("_copies"))
+    )
+    sequenced = sequence_pings(pings, gap_seconds, chunk_seconds, chunk_rows, per_user=copies)
+    joined = sequenced.select("*", F.posexplode_outer("_copies").alias("_place", "_copy"))
+    later = F.coalesce(F.col("_place") > 0, F.lit(False))
+    several = F.coalesce(F.size("_copies") >= 2, F.lit(False))
     return joined.select(
         "user_id",
         "event_id",
         "type",
         _TS,
-        "country",
-        "registration_timestamp",
-        "timezone",
-        "registration_local_datetime",
+        "_copy.country",
+        "_copy.registration_timestamp",
+        "_copy.timezone",
+        "_copy.registration_local_datetime",
         F.when(later, F.col(_TS))
         .otherwise(F.col("previous_session_timestamp"))
         .alias("previous_session_timestamp"),

@@ -16,12 +16,14 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchday import sources
 from matchday.functions import utc_day
 from matchday.operators import approx, cleaning, curation, matches, quality, sessions
-from matchday.plans import pipelines, reports, requests
-from matchday.schemas import EVENT, MATCH_STATS_COLUMNS, SESSION_STATS_COLUMNS
+from matchday.plans import audience, pipelines, reports, requests
+from matchday.schemas import MATCH_STATS_COLUMNS, TIMEZONES
+from matchday.sources.versioned import EventLog
 
 # The season the log documents: 28 days from 2025-10-06, last day inclusive.
 SEASON_FIRST_DAY = dt.date(2025, 10, 6)
@@ -47,7 +49,7 @@ class Tables:
         self.base = base_dir.rstrip("/")
         self.stage = stage
         self._root: str | None = None
-        self._staged: dict[str, str] = {}
+        self._staged: dict[str, str | DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}.parquet"
@@ -94,10 +96,10 @@ class Tables:
         if not (self.stage if stage is None else stage):
             return build()
         if name not in self._staged:
-            path = f"{self._scratch()}/{name}"
-            pipelines.write_dataset(build(), path)
-            self._staged[name] = path
-        return self.spark.read.parquet(self._staged[name])
+            path, fact = f"{self._scratch()}/{name}", build()
+            pipelines.write_dataset(fact, path)
+            self._staged[name] = self.spark.read.schema(fact.schema).parquet(path)
+        return self._staged[name]
 
     def stats(self, stage: bool | None = None) -> DataFrame:
         """The session fact; ``stage=False`` keeps it lazy for a job that
@@ -201,13 +203,13 @@ def curate_event_lines_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_event_lines_into_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the cleaned log by event-id bucket, upsert the delivery into it
-    and return the merged log."""
+    """Store the cleaned log, upsert the delivery into it by event id and
+    return the merged log."""
     t = Tables(spark, base_dir)
-    path = f"{sources.scratch_folder(spark, 'event_log')}/log"
-    pipelines.store_event_log(t.cleaned(), path)
-    pipelines.upsert_event_log(spark, path, sources.parse_event_lines(t.lines()))
-    return spark.read.parquet(path).select(*pipelines.EVENT_COLUMNS)
+    log = EventLog(spark, f"{sources.scratch_folder(spark, 'event_log')}/log")
+    for version, delivery in enumerate((t.events(), sources.parse_event_lines(t.lines()))):
+        log.merge(delivery, version)
+    return log.rows()
 
 
 def refresh_session_stats_after_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,22 +217,12 @@ def refresh_session_stats_after_merge(spark: SparkSession, base_dir: str) -> Dat
     fact for touched users only, and return the refreshed fact."""
     t = Tables(spark, base_dir)
     root = sources.scratch_folder(spark, "refresh")
-    log_path, stats_path = f"{root}/log", f"{root}/user_session_stats"
-    replaced_path = f"{root}/replaced"
-    pipelines.store_event_log(t.cleaned(), log_path)
-    before = spark.read.parquet(log_path).select(*pipelines.EVENT_COLUMNS)
-    pipelines.store_session_stats(
-        sessions.build_user_session_stats(
-            curation.curate_session_pings(before), curation.curate_registrations(before), t.timezones()
-        ),
-        stats_path,
-    )
-    delivery = sources.parse_event_lines(t.lines())
-    pipelines.upsert_event_log(spark, log_path, delivery, replaced_path=replaced_path)
-    after = spark.read.parquet(log_path).select(*pipelines.EVENT_COLUMNS)
-    replaced = spark.read.schema(EVENT).parquet(replaced_path)
-    pipelines.refresh_session_stats(spark, stats_path, replaced, after, delivery, t.timezones())
-    return spark.read.parquet(stats_path).select(*SESSION_STATS_COLUMNS)
+    log = EventLog(spark, f"{root}/log")
+    stats = pipelines.SessionStatsTable(spark, f"{root}/user_session_stats", t.timezones())
+    for version, delivery in enumerate((t.events(), sources.parse_event_lines(t.lines()))):
+        changes = log.merge(delivery, version)
+        stats.refresh(log.rows(), changes, version)
+    return stats.rows()
 
 
 # Facts ------------------------------------------------------------------
@@ -249,9 +241,9 @@ def build_match_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_session_stats_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the session fact in one folder per UTC day so one-day reads prune to it."""
     t = Tables(spark, base_dir)
-    path = f"{sources.scratch_folder(spark, 'facts')}/user_session_stats_by_day"
-    pipelines.write_session_stats_by_day(t.stats(stage=False), path)
-    return sources.read_dataset(spark, path)
+    path, stats = f"{sources.scratch_folder(spark, 'facts')}/user_session_stats_by_day", t.stats(stage=False)
+    pipelines.write_session_stats_by_day(stats, path)
+    return sources.read_dataset(spark, path, StructType([*stats.schema.fields]).add("session_day", "date"))
 
 
 def _jdbc_settings(spark: SparkSession) -> tuple[str, dict[str, str]]:
@@ -436,6 +428,29 @@ def approx_match_duration_quantiles(spark: SparkSession, base_dir: str) -> DataF
     return approx.approx_match_duration_quantiles(Tables(spark, base_dir).match_stats())
 
 
+# Audience -----------------------------------------------------------------
+
+
+def local_day_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active users and sessions per day on the players' own clocks (zones from ``country_zones``)."""
+    t = Tables(spark, base_dir)
+    zones = spark.read.schema(TIMEZONES).parquet(t.path("country_zones"))
+    return audience.local_day_activity(sessions.sessionize_pings(t.pings()), t.registrations(), zones)
+
+
+def session_length_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions and play seconds per active user for every registration country."""
+    t = Tables(spark, base_dir)
+    return audience.session_length_by_country(sessions.session_table(sessions.sessionize_pings(t.pings())), t.registrations())
+
+
+def retention_by_registration_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each registration day's users who start a session n days later."""
+    t = Tables(spark, base_dir)
+    sessionized = _store(spark, sessions.sessionize_pings(t.pings()), "sessionized")
+    return audience.retention_by_registration_day(sessionized, t.registrations())
+
+
 # Reports ------------------------------------------------------------------
 
 
@@ -491,6 +506,14 @@ def user_report_one_user_all_time(spark: SparkSession, base_dir: str, as_of=None
     return reports.user_report(stats, t.sides(), day=None, as_of=as_of, user_id=user_id)
 
 
+def user_report_range(
+    spark: SparkSession, base_dir: str, first: dt.date = dt.date(2025, 10, 13), last: dt.date = dt.date(2025, 10, 19)
+) -> DataFrame:
+    """User-level report over the UTC days from ``first`` to ``last``, both included."""
+    t = Tables(spark, base_dir)
+    return reports.user_report_range(t.stats(), t.sides(), first, last)
+
+
 def game_report_day(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
     """Game-level report for one UTC day (default: the latest day with a session start)."""
     t = Tables(spark, base_dir)
@@ -523,7 +546,7 @@ def publish_daily_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     root = sources.scratch_folder(spark, "daily_reports")
     paths = pipelines.publish_daily_reports(t.stats(), t.sides(), root)
     parts = [
-        spark.read.parquet(p).agg(
+        spark.read.schema("day date").parquet(p).agg(
             F.count_distinct("day").alias("days"), F.count(F.lit(1)).alias("rows")
         ).select(F.lit(name).alias("report"), "days", "rows")
         for name, p in paths.items()

@@ -11,22 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchday.functions import group_key, utc_day
-from matchday.operators.cleaning import clean_events, drop_invalid_events, keep_earliest_copy
+from matchday.operators.cleaning import clean_events
 from matchday.operators.curation import CURATORS, TIME_COLUMN, curate_registrations, curate_session_pings
 from matchday.operators.sessions import build_user_session_stats
 from matchday.plans.reports import daily_game_reports, daily_user_reports
-from matchday.schemas import EVENT_KINDS, SESSION_STATS_COLUMNS
+from matchday.schemas import EVENT, EVENT_KINDS, REGISTRATION, SESSION_PING, SESSION_STATS_COLUMNS
 from matchday.sources.datasets import dataset_complete, scratch_folder, write_dataset
 from matchday.sources.jdbc import table_row_count, write_table
+from matchday.sources.versioned import VersionedTable, touched_events
 
 EVENT_COLUMNS = ["event_id", "event_type", "event_timestamp", "event_data"]
-LOG_BUCKETS = 64
-FACT_BUCKETS = 64
 
 
 def _sort_keys(kind: str, sort_by_time: bool) -> list[str] | None:
@@ -43,16 +42,15 @@ def curate_event_log(
     """Clean the log once and write one Parquet dataset per kind under
     ``root`` (``registration``, ``session_ping``, ``match``).
 
-    The cleaned rows are persisted for the three writes and released after;
-    a lost cached block is recomputed from the log. Returns dataset paths.
+    The cleaned rows are stored once in the shared scratch folder, by kind, and
+    each dataset is made from its own kind. Returns dataset paths.
     """
     paths = {k: f"{root.rstrip('/')}/{k}" for k in kinds}
-    cleaned = clean_events(events).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for kind, path in paths.items():
-            write_dataset(CURATORS[kind](cleaned), path, mode, sort_by=_sort_keys(kind, sort_by_time))
-    finally:
-        cleaned.unpersist()
+    spark = events.sparkSession
+    cleaned = scratch_folder(spark, "cleaned")
+    store_cleaned_by_kind(clean_events(events), cleaned)
+    for kind, path in paths.items():
+        write_dataset(CURATORS[kind](read_cleaned_kind(spark, cleaned, kind)), path, mode, sort_by=_sort_keys(kind, sort_by_time))
     return paths
 
 
@@ -89,7 +87,8 @@ def store_cleaned_by_kind(cleaned: DataFrame, path: str, mode: str = "errorifexi
 def read_cleaned_kind(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The cleaned events of one exact kind from :func:`store_cleaned_by_kind`."""
     return (
-        spark.read.parquet(path)
+        spark.read.schema(StructType([*EVENT.fields]).add("kind", "string"))
+        .parquet(path)
         .where((F.col("kind") == F.lit(kind)) & (F.col("event_type") == F.lit(kind)))
         .drop("kind")
     )
@@ -109,126 +108,36 @@ def dataset_row_counts(spark: SparkSession, paths: dict[str, str], label: str =
     return out
 
 
-def _with_bucket(df: DataFrame, key, buckets: int, name: str = "bucket") -> DataFrame:
-    return df.withColumn(name, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-
+_PLAY_KINDS = (REGISTRATION, SESSION_PING)
 
-def store_event_log(
-    cleaned: DataFrame, path: str, buckets: int = LOG_BUCKETS, mode: str = "errorifexists"
-) -> None:
-    """Store a cleaned log in ``buckets`` folders by a hash of the event id,
-    so an upsert rewrites only the folders its ids fall in."""
-    write_dataset(_with_bucket(cleaned.select(*EVENT_COLUMNS), "event_id", buckets), path, mode, ["bucket"])
 
+def touched_users(changes: DataFrame) -> DataFrame:
+    """Keys (``_g``) of the users whose pings or registrations changed,
+    before or after: those of :meth:`EventLog.merge`'s new and replaced copies."""
+    events = touched_events(changes).where(F.col("event_type").isin(*_PLAY_KINDS))
+    return events.select(group_key(F.col("event_data.user_id")).alias("_g")).distinct()
 
-def merge_events(log: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The cleaned union of a cleaned log and a raw delivery: one row per
-    event id, the earliest copy winning. Merging is idempotent and the result
-    does not depend on which input came first, because the winner is a
-    minimum."""
-    pooled = log.select(*EVENT_COLUMNS).unionByName(drop_invalid_events(delivery.select(*EVENT_COLUMNS)))
-    return keep_earliest_copy(pooled)
 
+class SessionStatsTable(VersionedTable):
+    """The stored session fact, kept up to date user by user."""
 
-def _overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str, column: str) -> None:
-    """Replace the bucket folders present in ``rows``; other folders stay.
+    def __init__(self, spark: SparkSession, path: str, timezones: DataFrame, gap_seconds: int = 60):
+        self.timezones, self.gap_seconds = timezones, gap_seconds
+        super().__init__(spark, path, self._built(spark.createDataFrame([], EVENT)).schema, "_g")
 
-    The rows are first written to the shared scratch folder, because they
-    are computed from the very folders they replace.
-    """
-    staging = scratch_folder(spark, "staging")
-    rows.write.partitionBy(column).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    def _built(self, events: DataFrame) -> DataFrame:
+        pings, registrations = curate_session_pings(events), curate_registrations(events)
+        return build_user_session_stats(pings, registrations, self.timezones, self.gap_seconds).withColumn("_g", group_key())
 
+    def refresh(self, log: DataFrame, changes: DataFrame, version: int) -> None:
+        """Recomputes the rows of the users that ``changes`` touched over their
+        whole history in ``log``; all other rows stay where they are."""
+        users = touched_users(changes)
+        events = log.where(F.col("event_type").isin(*_PLAY_KINDS)).withColumn("_g", group_key(F.col("event_data.user_id")))
+        self.replace(users, self._built(events.join(users, "_g", "left_semi").drop("_g")), version)
 
-def upsert_event_log(
-    spark: SparkSession,
-    path: str,
-    delivery: DataFrame,
-    buckets: int = LOG_BUCKETS,
-    replaced_path: str | None = None,
-) -> list[int]:
-    """Upsert a raw delivery into a stored log by event id.
-
-    Only the bucket folders the delivery's ids fall in are read, merged and
-    rewritten; resent events change nothing, and merging the same delivery
-    again is a no-op. With ``replaced_path``, the stored versions of the ids
-    the delivery carries are first saved there (the rows a refresh must
-    retract). Returns the rewritten buckets (at most ``buckets``).
-    """
-    incoming = _with_bucket(drop_invalid_events(delivery.select(*EVENT_COLUMNS)), "event_id", buckets)
-    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
-    if not touched:
-        return []
-    existing = spark.read.parquet(path).where(F.col("bucket").isin(touched)).drop("bucket")
-    if replaced_path:
-        existing.join(incoming.select("event_id").distinct(), "event_id", "left_semi").write.parquet(
-            replaced_path
-        )
-    merged = merge_events(existing, incoming.drop("bucket"))
-    _overwrite_buckets(spark, _with_bucket(merged, "event_id", buckets), path, "bucket")
-    return touched
-
-
-def store_session_stats(stats: DataFrame, path: str, buckets: int = FACT_BUCKETS, mode: str = "errorifexists") -> None:
-    """Store the session fact in folders by a hash of the user, so a refresh
-    rewrites only the folders of touched users."""
-    write_dataset(_with_bucket(stats, "user_id", buckets, "user_bucket"), path, mode, ["user_bucket"])
-
-
-def refresh_session_stats(
-    spark: SparkSession,
-    stats_path: str,
-    replaced: DataFrame,
-    log_after: DataFrame,
-    delivery: DataFrame,
-    timezones: DataFrame,
-    buckets: int = FACT_BUCKETS,
-) -> list[int]:
-    """Bring a stored session fact up to date after a delivery was merged.
-
-    Touched users are those with a ping or registration in the delivery, and
-    the users of ``replaced``, the earlier stored versions of the ids the
-    delivery re-sent (their kept copy may have changed kind or user). Their
-    rows are recomputed over their whole history from the merged log; all
-    other users' rows are copied unchanged, and only the folders holding
-    touched users are rewritten. Running it again with the same delivery
-    gives the same fact.
-    """
-    kinds = F.col("event_type").isin("registration", "session_ping")
-    delivered = drop_invalid_events(delivery.select(*EVENT_COLUMNS))
-    touched = (
-        delivered.where(kinds).select(F.col("event_data.user_id").alias("user_id"))
-        .unionByName(replaced.where(kinds).select(F.col("event_data.user_id").alias("user_id")))
-        .select(group_key("user_id").alias("_g"), "user_id")
-        .distinct()
-    )
-    touched = _with_bucket(touched, "user_id", buckets, "user_bucket")
-    touched_buckets = sorted(r[0] for r in touched.select("user_bucket").distinct().collect())
-    if not touched_buckets:
-        return []
-    keys = touched.select("_g")
-    pings = curate_session_pings(log_after).withColumn("_g", group_key("user_id")).join(keys, "_g", "left_semi").drop("_g")
-    regs = curate_registrations(log_after).where(F.col("user_id").isNotNull()).withColumn(
-        "_g", group_key("user_id")
-    ).join(keys, "_g", "left_semi").drop("_g")
-    fresh = build_user_session_stats(pings, regs, timezones)
-    kept = (
-        spark.read.parquet(stats_path)
-        .where(F.col("user_bucket").isin(touched_buckets))
-        .withColumn("_g", group_key("user_id"))
-        .join(keys, "_g", "left_anti")
-        .select(*SESSION_STATS_COLUMNS)
-    )
-    rows = _with_bucket(kept.unionByName(fresh), "user_id", buckets, "user_bucket")
-    _overwrite_buckets(spark, rows, stats_path, "user_bucket")
-    return touched_buckets
+    def rows(self) -> DataFrame:
+        return super().rows().select(*SESSION_STATS_COLUMNS)
 
 
 def write_session_stats_by_day(stats: DataFrame, path: str, mode: str = "errorifexists") -> None:

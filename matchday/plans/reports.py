@@ -175,6 +175,40 @@ def user_report(
     ).select(*USER_REPORT_COLUMNS)
 
 
+def user_report_range(
+    stats: DataFrame, sides: DataFrame, first: dt.date, last: dt.date, ping_seconds: int = PING_SECONDS
+) -> DataFrame:
+    """The one-day user report widened to the UTC days ``first`` to ``last``.
+
+    One row per user with a session start on or before ``last`` or a match that
+    starts in the range; sessions, play and match measures are those of the
+    range, and recency is measured to ``last``.
+    """
+    within = lambda ts: utc_day(ts).between(F.lit(first), F.lit(last))
+    rows = _users(stats, None).where(up_to_day(last, _TS))
+    sessions = rows.groupBy("user_id").agg(
+        F.max(F.when(_new(), F.col(_TS))).alias("last_login"),
+        F.count_if(_new() & within(_TS)).alias("number_of_sessions"),
+        F.count_if(~_new() & within(_TS)).alias("_continuations"),
+    )
+    sessions = sessions.where(F.col("last_login").isNotNull()).join(_profiles(rows), "user_id", "left")
+    joined = sessions.join(user_match_totals(sides.where(within("start_time"))), "user_id", "full")
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        "user_id",
+        F.col("_p.country").alias("country"),
+        F.col("_p.registration_local_datetime").alias("registration_local_datetime"),
+        days_between(F.lit(last), "last_login").alias("days_since_last_login"),
+        "number_of_sessions",
+        F.coalesce("match_seconds", zero).alias("time_spent_in_game"),
+        F.coalesce("home_points", zero).alias("total_points_won_home"),
+        F.coalesce("away_points", zero).alias("total_points_won_away"),
+        percent_of(F.coalesce("match_seconds", zero), F.col("_continuations") * F.lit(ping_seconds)).alias(
+            "match_time_as_percentage_of_total_game_time"
+        ),
+    )
+
+
 def _start_counts(starts: DataFrame, *keys: str | Column) -> DataFrame:
     """Active users (distinct non-null ids), sessions (null ids included) and
     the mean per user, where a null id counts as one user."""
@@ -349,5 +383,6 @@ __all__ = [
     "user_day_activity",
     "user_profile",
     "user_report",
+    "user_report_range",
     "user_session_summary",
 ]

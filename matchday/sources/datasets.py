@@ -45,11 +45,14 @@ def write_dataset(
     ``mode`` is Spark's save mode; the default fails if the target exists, and
     ``overwrite`` replaces the dataset whole. ``partition_by`` lays the files
     out in folders per value, so readers filtering on those columns skip the
-    rest. ``sort_by`` asks for rows in that global order (a range shuffle), for
+    rest; the rows of a folder are first brought together, so that the number
+    of files follows the data and not the number of tasks. ``sort_by`` asks for rows in that global order (a range shuffle), for
     readers that want time order.
     """
     if sort_by:
         df = df.orderBy(*sort_by)
+    elif partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -79,6 +82,12 @@ def dataset_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def single_file(spark: SparkSession, path: str) -> tuple[str, str] | None:
+    """The folder and the name of ``path`` if it is a file, None if it is a folder."""
+    fs, p = _fs_path(spark, path)
+    return (p.getParent().toString(), p.getName()) if fs.getFileStatus(p).isFile() else None
+
+
 def read_dataset(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

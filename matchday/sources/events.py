@@ -51,7 +51,9 @@ def parse_event_lines(lines: DataFrame, column: str = "line", schema=EVENT) -> D
     fields are ignored and text is kept exactly as sent. Parsing is
     ``from_json`` in PERMISSIVE mode, so it runs inside the JVM.
     """
-    parsed = F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"}).alias("e")
+    # As the only item of an array, a line with anything before or after its object does not parse.
+    items = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(items) == 1, F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"})).alias("e")
     return (
         lines.where(~F.col(column).rlike(r"^\s*$"))
         .select(parsed)

@@ -1,20 +1,13 @@
 """Structured Streaming forms of curation, sessions, matches and standings.
 
-The exact jobs keep the cleaned event log itself as their state: every
-micro-batch is merged into a stored log by event id (the earliest copy wins
-even when it arrives last), and only the stored buckets the batch touched are
-recomputed downstream. ``dedup_within_watermark`` is the bounded-state
+The exact jobs merge every micro-batch into a stored event log by event id (the
+earliest copy wins even when it arrives last), and recompute only what the
+changed events touch. ``dedup_within_watermark`` is the bounded-state
 alternative when the first copy to arrive may win.
 """
 
-from matchday.streaming.source import event_stream, run_until_caught_up
-from matchday.streaming.state import BucketedTable, TelemetryStream
 from matchday.streaming.dedup import dedup_within_watermark
+from matchday.streaming.source import event_stream, run_until_caught_up
+from matchday.streaming.state import TelemetryStream
 
-__all__ = [
-    "BucketedTable",
-    "TelemetryStream",
-    "dedup_within_watermark",
-    "event_stream",
-    "run_until_caught_up",
-]
+__all__ = ["TelemetryStream", "dedup_within_watermark", "event_stream", "run_until_caught_up"]

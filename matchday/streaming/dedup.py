@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchday.functions import event_time
 from matchday.operators.cleaning import drop_invalid_events
 
 
-def dedup_within_watermark(events: DataFrame, lateness: str = "6 hours") -> DataFrame:
-    """Drop repeated event ids, remembering each id only until the event-time
-    watermark (latest time seen minus ``lateness``) passes it.
+def dedup_within_watermark(events: DataFrame, remembered: str = "7 days") -> DataFrame:
+    """Drop repeated event ids, remembering each id for a time after it arrived.
 
-    The first copy to arrive wins. State holds the ids of the last
-    ``lateness`` of event time, whatever the stream's length; a copy arriving
-    later than that is kept again.
+    The first copy to arrive wins. What counts is the time of arrival, not of
+    the event, so an event is never dropped for being late: only a copy of one
+    already seen is. State holds the ids that arrived in the last
+    ``remembered``, whatever the stream's length; a copy that arrives later than that
+    is kept again.
     """
     return (
         drop_invalid_events(events)
         .select("event_id", "event_type", "event_timestamp", "event_data")
-        .withColumn("event_time", event_time())
-        .withWatermark("event_time", lateness)
+        .withColumns({"event_time": event_time(), "arrived_at": F.current_timestamp()})
+        .withWatermark("arrived_at", remembered)
         .dropDuplicatesWithinWatermark(["event_id"])
     )

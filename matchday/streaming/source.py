@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matchday.schemas import RAW_EVENT
+from matchday.sources.datasets import single_file
 
 
-def event_stream(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """New Parquet files of raw events arriving in ``folder``, under the fixed
-    event schema. ``file_glob`` picks files by name; ``max_files_per_trigger``
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of raw events at ``path``, a file or a folder in which
+    new files arrive, under the fixed event schema. ``max_files_per_trigger``
     bounds how many new files one micro-batch takes."""
     reader = spark.readStream.schema(RAW_EVENT)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    if file := single_file(spark, path):  # a stream reads folders only
+        path, name = file
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

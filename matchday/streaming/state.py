@@ -1,126 +1,35 @@
-"""Stored state for exact streaming: a bucketed table type and the
-micro-batch merge that keeps a cleaned event log and its derived tables up
-to date.
+"""Exact streaming: each micro-batch is merged into a stored event log, and what
+follows from the events it changed is recomputed and stored.
 
-Each micro-batch is handled by :class:`TelemetryStream` as a function of the
-batch id: the log rows the batch replaces ("before") and their merged
-versions ("after") are first written to a per-batch folder, and everything
-downstream is computed from those two snapshots. If a batch is run again
-after a failure, the same snapshots are read back, so the stores end up
-exactly as after one clean run: no event is lost or counted twice.
+The number of a batch is the version under which its changes are stored, so a batch
+that runs again after a failure ends as after one clean run: no event is lost
+or counted twice. Whatever arrives, however late, the results are those of
+the batch jobs over all events so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
 from matchday.functions import group_key, utc_day
-from matchday.operators.cleaning import drop_invalid_events, keep_earliest_copy
-from matchday.operators.curation import CURATORS, curate_matches, curate_registrations, curate_session_pings
-from matchday.operators.matches import with_match_duration, with_match_points
-from matchday.operators.sessions import build_user_session_stats, session_table, sessionize_pings
-from matchday.schemas import (
-    EVENT,
-    EVENT_KINDS,
-    MATCH_START,
-    MATCH_STATS_COLUMNS,
-    RAW_EVENT,
-    REGISTRATION,
-    SESSION_PING,
-)
-from matchday.sources.datasets import dataset_complete, dataset_exists
-
-EVENT_COLUMNS = ["event_id", "event_type", "event_timestamp", "event_data"]
-
-
-def bucket_of(key: Column | str, buckets: int) -> Column:
-    """A stable bucket number in [0, buckets) from a hash of the key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-class BucketedTable:
-    """A Parquet table partitioned by a bucket column, replaced one bucket
-    folder at a time."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
-        self.spark, self.path, self.column = spark, path, column
-        self.schema = StructType([f for f in schema.fields if f.name != column]).add(column, IntegerType())
-
-    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        if not dataset_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.path)
-        if buckets is not None:
-            df = df.where(F.col(self.column).isin(list(buckets)))
-        return df
-
-    def rows(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The stored rows without the bucket column."""
-        return self.read(buckets).drop(self.column)
-
-    def replace(self, rows: DataFrame, buckets: list[int], staging: str) -> None:
-        """Make ``buckets`` hold exactly ``rows`` (which hold only those
-        buckets). Rows go through ``staging`` first, since they are usually
-        computed from the folders they replace; a bucket left without rows
-        gets an empty file, so stale rows never survive."""
-        if not buckets:
-            return
-        if not dataset_complete(self.spark, staging):
-            rows.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(
-                self.column
-            ).parquet(staging)
-        staged = self.spark.read.schema(self.schema).parquet(staging)
-        present = {r[0] for r in staged.select(self.column).distinct().collect()}
-        if present:
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                self.column
-            ).parquet(self.path)
-        empty = self.spark.createDataFrame([], StructType(self.schema.fields[:-1]))
-        for b in sorted(set(buckets) - present):
-            empty.write.mode("overwrite").parquet(f"{self.path}/{self.column}={b}")
+from matchday.operators.curation import CURATORS, curate_matches, curate_session_pings
+from matchday.operators.matches import pair_matches, with_match_duration, with_match_points
+from matchday.operators.sessions import session_table, sessionize_pings
+from matchday.plans.pipelines import SessionStatsTable, touched_users
+from matchday.schemas import EVENT_KINDS, MATCH_STATS_COLUMNS
+from matchday.sources.versioned import EventLog, VersionedTable, touched_events
 
-
-def _shape(spark: SparkSession, fn) -> StructType:
-    """The schema a transformation gives, found on an empty input."""
-    return fn(spark.createDataFrame([], RAW_EVENT)).schema
-
-
-def _pairs(starts: DataFrame, ends: DataFrame, max_gap: int | None) -> DataFrame:
-    """Scored pairs of curated starts and ends of the same match id, keeping
-    both event ids; with ``max_gap``, only pairs at most that many seconds
-    apart either way."""
-    s = starts.select(
-        "match_id", "home_user_id", "away_user_id",
-        F.col("match_timestamp").alias("start_time"), F.col("event_id").alias("start_event_id"),
-    )
-    e = ends.select(
-        "match_id", "home_goals_scored", "away_goals_scored",
-        F.col("match_timestamp").alias("end_time"), F.col("event_id").alias("end_event_id"),
-    )
-    pairs = with_match_points(with_match_duration(s.join(e, "match_id")))
-    if max_gap is not None:
-        pairs = pairs.where(F.abs(F.col("match_duration")) <= F.lit(max_gap))
-    return pairs.select(*MATCH_STATS_COLUMNS, "start_event_id", "end_event_id")
-
-
-def _buckets(df: DataFrame, column: str) -> list[int]:
-    """Distinct bucket numbers (at most the bucket count) to the driver."""
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+SESSION_COLUMNS = ["user_id", "session_start", "session_end", "pings"]
 
 
 class TelemetryStream:
-    """A ``foreachBatch`` target that keeps a cleaned event log and the
-    derived stores the caller asks for, all under ``root``.
+    """A ``foreachBatch`` target that keeps a cleaned event log under ``root``
+    and, as asked for, the session fact (``facts``), the sessions (``sessions``)
+    and the scored pairs of matches (``matches``).
 
-    ``curated``: the three curated datasets, bucketed by event id.
-    ``users``: pings and registrations by user bucket, the session fact,
-    sessions of non-null users and per-day session partials.
-    ``matches``: match events and scored pairs by match-id bucket, and
-    per-user point partials.
+    With ``max_pair_gap_seconds``, a start and an end pair only if they are at
+    most that far apart.
     """
 
     def __init__(
@@ -128,234 +37,75 @@ class TelemetryStream:
         spark: SparkSession,
         root: str,
         timezones: DataFrame | None = None,
-        buckets: int = 64,
-        curated: bool = False,
-        users: bool = False,
+        facts: bool = False,
+        sessions: bool = False,
         matches: bool = False,
         gap_seconds: int = 60,
         max_pair_gap_seconds: int | None = None,
-        lateness_seconds: int = 7 * 86400,
     ):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
-        self.timezones, self.gap_seconds = timezones, gap_seconds
-        self.max_pair_gap, self.lateness = max_pair_gap_seconds, lateness_seconds
-        self.want_curated, self.want_users, self.want_matches = curated, users, matches
-        b = self.table
-        self.log = b("log", EVENT, "bucket")
-        self.curated = {k: b(f"curated/{k}", _shape(spark, CURATORS[k]), "bucket") for k in EVENT_KINDS}
-        self.pings = b("users/pings", _shape(spark, curate_session_pings), "user_bucket")
-        self.regs = b("users/registrations", _shape(spark, curate_registrations), "user_bucket")
-        if users:
-            fact = build_user_session_stats(
-                self.pings.rows().limit(0), self.regs.rows().limit(0), timezones
-            ).schema
-            self.fact = b("users/user_session_stats", fact, "user_bucket")
-            self.sessions = b(
-                "users/sessions",
-                StructType.fromDDL(
-                    "user_id string, session_start timestamp, session_end timestamp, pings bigint"
-                ),
-                "user_bucket",
-            )
-            self.daily = b(
-                "users/daily_partials",
-                StructType.fromDDL("day date, active_users bigint, sessions bigint"),
-                "user_bucket",
-            )
-        self.match_events = b("matches/events", _shape(spark, curate_matches), "match_bucket")
-        self.pairs = b("matches/pairs", _pairs(self.match_events.rows(), self.match_events.rows(), None).schema, "match_bucket")
-        self.points = b(
-            "matches/points", StructType.fromDDL("user_id string, points bigint"), "match_bucket"
-        )
-
-    def table(self, name: str, schema: StructType, column: str) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.root}/{name}", schema, column)
-
-    # One micro-batch ----------------------------------------------------
+        self.gap_seconds, self.max_pair_gap = gap_seconds, max_pair_gap_seconds
+        root = root.rstrip("/")
+        self.log = EventLog(spark, f"{root}/log")
+        nothing = self.log.rows().limit(0)
+        self.fact = SessionStatsTable(spark, f"{root}/user_session_stats", timezones, gap_seconds) if facts else None
+        self.session_store = VersionedTable(spark, f"{root}/sessions", self._sessions(nothing).schema, "_g") if sessions else None
+        self.pair_store = VersionedTable(spark, f"{root}/pairs", self._pairs(nothing).schema, "match_id") if matches else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        snap = f"{self.root}/_batches/{batch_id}"
-        incoming = drop_invalid_events(batch.select(*EVENT_COLUMNS))
-        ids = incoming.select("event_id").distinct()
-        touched = _buckets(incoming.withColumn("bucket", bucket_of("event_id", self.buckets)), "bucket")
-        if not touched:
+        changes = self.log.merge(batch, batch_id)
+        if changes.isEmpty():
             return
-        if not dataset_complete(self.spark, f"{snap}/before"):
-            self.log.rows(touched).join(ids, "event_id", "left_semi").write.mode("overwrite").parquet(
-                f"{snap}/before"
-            )
-        before = self.spark.read.schema(EVENT).parquet(f"{snap}/before")
-        if not dataset_complete(self.spark, f"{snap}/after"):
-            keep_earliest_copy(before.unionByName(incoming)).write.mode("overwrite").parquet(
-                f"{snap}/after"
-            )
-        after = self.spark.read.schema(EVENT).parquet(f"{snap}/after")
-
-        def with_bucket(df: DataFrame, key: str, column: str) -> DataFrame:
-            return df.withColumn(column, bucket_of(key, self.buckets))
-
-        kept = self.log.rows(touched).join(ids, "event_id", "left_anti")
-        self.log.replace(with_bucket(kept.unionByName(after), "event_id", "bucket"), touched, f"{snap}/log")
-
-        if self.want_curated:
-            for kind, store in self.curated.items():
-                rows = store.rows(touched).join(ids, "event_id", "left_anti").unionByName(
-                    CURATORS[kind](after)
-                )
-                store.replace(with_bucket(rows, "event_id", "bucket"), touched, f"{snap}/curated_{kind}")
-        changed = before.unionByName(after)
-        if self.want_users:
-            self._update_users(changed, after, ids, snap, with_bucket)
-        if self.want_matches:
-            self._update_matches(changed, after, ids, snap, with_bucket)
-
-    def _update_users(self, changed, after, ids, snap, with_bucket) -> None:
-        """Pings, registrations, session fact, sessions and daily partials of
-        the users the batch touched (users of the replaced and of the new
-        copies; null users are one group). Only those users are recomputed,
-        over their whole history; every other row of their buckets is copied.
-        """
-        kinds = F.col("event_type").isin(REGISTRATION, SESSION_PING)
-        users = changed.where(kinds).select(F.col("event_data.user_id").alias("user_id"))
-        touched = _buckets(with_bucket(users, "user_id", "user_bucket"), "user_bucket")
-        if not touched:
-            return
-        keys_path = f"{snap}/touched_users"
-        if not dataset_complete(self.spark, keys_path):
-            users.select(group_key("user_id").alias("_g")).distinct().write.mode("overwrite").parquet(keys_path)
-        keys = self.spark.read.parquet(keys_path)
-
-        def only(df: DataFrame, how: str) -> DataFrame:
-            return df.withColumn("_g", group_key("user_id")).join(keys, "_g", how).drop("_g")
-
-        for store, curate, name in (
-            (self.pings, curate_session_pings, "pings"),
-            (self.regs, curate_registrations, "regs"),
-        ):
-            rows = store.rows(touched).join(ids, "event_id", "left_anti").unionByName(curate(after))
-            store.replace(with_bucket(rows, "user_id", "user_bucket"), touched, f"{snap}/{name}")
-        pings = only(self.pings.rows(touched), "left_semi")
-        regs = only(self.regs.rows(touched), "left_semi")
-        fact = build_user_session_stats(pings, regs, self.timezones, self.gap_seconds)
-        fact = only(self.fact.rows(touched), "left_anti").unionByName(fact)
-        self.fact.replace(with_bucket(fact, "user_id", "user_bucket"), touched, f"{snap}/fact")
-        sessions = (
-            session_table(sessionize_pings(pings, self.gap_seconds))
-            .where(F.col("user_id").isNotNull())
-            .select("user_id", "session_start", "session_end", "pings")
-        )
-        sessions = only(self.sessions.rows(touched), "left_anti").unionByName(sessions)
-        self.sessions.replace(with_bucket(sessions, "user_id", "user_bucket"), touched, f"{snap}/sessions")
-        daily = (
-            self.sessions.read(touched)
-            .groupBy(utc_day("session_start").alias("day"), "user_bucket")
-            .agg(
-                F.count_distinct("user_id").alias("active_users"),
-                F.count(F.lit(1)).alias("sessions"),
-            )
-        )
-        self.daily.replace(daily, touched, f"{snap}/daily")
-
-    def _update_matches(self, changed, after, ids, snap, with_bucket) -> None:
-        """Match events and pairs of the touched match-id buckets.
-
-        Pairs whose start or end copy the batch replaced are retracted; the
-        batch's new copies are paired with the stored partners of their match
-        (each new pair once, even when both sides are new). With a pairing
-        bound, stored events more than the bound plus the allowed lateness
-        behind the newest event of their buckets can no longer pair and are
-        forgotten.
-        """
-        fresh = curate_matches(after).where(F.col("match_id").isNotNull())
-        match_ids = curate_matches(changed).select("match_id").where(F.col("match_id").isNotNull())
-        touched = _buckets(with_bucket(match_ids, "match_id", "match_bucket"), "match_bucket")
-        if not touched:
-            return
-        current_path = f"{snap}/match_events_current"
-        if not dataset_complete(self.spark, current_path):
-            self.match_events.rows(touched).join(ids, "event_id", "left_anti").unionByName(
-                fresh
-            ).write.mode("overwrite").parquet(current_path)
-        stored = self.spark.read.schema(fresh.schema).parquet(current_path)
-        kept_events = stored
+        if self.fact:
+            self.fact.refresh(self.log.rows(), changes, batch_id)
+        if self.session_store:
+            users = touched_users(changes)
+            self.session_store.replace(users, self._sessions(self.log.rows(), users), batch_id)
+        if self.pair_store:
+            matches = curate_matches(touched_events(changes)).select("match_id").dropna().distinct()
+            self.pair_store.replace(matches, self._pairs(self.log.rows(), matches), batch_id)
+
+    def _sessions(self, events: DataFrame, users: DataFrame | None = None) -> DataFrame:
+        pings = curate_session_pings(events).where(F.col("user_id").isNotNull())
+        if users is not None:
+            pings = pings.withColumn("_g", group_key()).join(users, "_g", "left_semi").drop("_g")
+        return session_table(sessionize_pings(pings, self.gap_seconds)).select(*SESSION_COLUMNS, group_key().alias("_g"))
+
+    def _pairs(self, events: DataFrame, match_ids: DataFrame | None = None) -> DataFrame:
+        matches = curate_matches(events)
+        if match_ids is not None:
+            matches = matches.join(match_ids, "match_id", "left_semi")
+        pairs = with_match_points(with_match_duration(pair_matches(matches)))
         if self.max_pair_gap is not None:
-            newest = stored.agg(F.max(F.unix_seconds("match_timestamp"))).scalar()
-            horizon = newest - F.lit(self.max_pair_gap + self.lateness)
-            kept_events = stored.where(F.unix_seconds("match_timestamp") >= horizon)
-        self.match_events.replace(
-            with_bucket(kept_events, "match_id", "match_bucket"), touched, f"{snap}/match_events"
-        )
-
-        is_start = F.col("match_status") == MATCH_START
-        new_pairs = (
-            _pairs(fresh.where(is_start), stored.where(~is_start), self.max_pair_gap)
-            .unionByName(_pairs(stored.where(is_start), fresh.where(~is_start), self.max_pair_gap))
-            .dropDuplicates(["start_event_id", "end_event_id"])
-        )
-        kept = (
-            self.pairs.rows(touched)
-            .join(ids.withColumnRenamed("event_id", "start_event_id"), "start_event_id", "left_anti")
-            .join(ids.withColumnRenamed("event_id", "end_event_id"), "end_event_id", "left_anti")
-        )
-        rows = kept.unionByName(new_pairs)
-        self.pairs.replace(with_bucket(rows, "match_id", "match_bucket"), touched, f"{snap}/pairs")
-
-        points = (
-            self.pairs.read(touched)
-            .select(
-                "match_bucket",
-                F.inline(
-                    F.array(
-                        F.struct(
-                            F.col("home_user_id").alias("user_id"),
-                            F.coalesce("home_user_points", F.lit(0)).cast("long").alias("p"),
-                        ),
-                        F.struct(
-                            F.col("away_user_id").alias("user_id"),
-                            F.coalesce("away_user_points", F.lit(0)).cast("long").alias("p"),
-                        ),
-                    )
-                ),
-            )
-            .where(F.col("user_id").isNotNull())
-            .groupBy("match_bucket", "user_id")
-            .agg(F.sum("p").cast("long").alias("points"))
-        )
-        self.points.replace(points, touched, f"{snap}/points")
-
-    def pair_rows(self) -> DataFrame:
-        """The stored pairs with the match fact's columns."""
-        return self.pairs.rows().select(*MATCH_STATS_COLUMNS)
+            pairs = pairs.where(F.abs("match_duration") <= self.max_pair_gap)
+        return pairs.select(*MATCH_STATS_COLUMNS)
 
     # Results ------------------------------------------------------------
 
+    def curated(self, kind: str) -> DataFrame:
+        return CURATORS[kind](self.log.rows())
+
     def curated_counts(self) -> DataFrame:
-        parts = [
-            self.curated[k].rows().agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(k).alias("dataset"), "rows"
-            )
-            for k in EVENT_KINDS
-        ]
-        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        """Rows of each curated dataset, those without rows included."""
+        counts = [F.count_if(F.col("event_type") == kind).alias(kind) for kind in EVENT_KINDS]
+        pairs = F.array(*(F.struct(F.lit(kind).alias("dataset"), F.col(kind).alias("rows")) for kind in EVENT_KINDS))
+        return self.log.rows().agg(*counts).select(F.inline(pairs))
+
+    def sessions(self) -> DataFrame:
+        return self.session_store.rows().select(*SESSION_COLUMNS)
 
     def daily_activity(self) -> DataFrame:
-        return (
-            self.daily.read()
-            .groupBy("day")
-            .agg(F.sum("active_users").alias("active_users"), F.sum("sessions").alias("sessions"))
-            .withColumn("average_sessions", F.col("sessions") / F.col("active_users"))
-            .select(
-                "day",
-                F.col("active_users").cast("long").alias("active_users"),
-                F.col("sessions").cast("long").alias("sessions"),
-                "average_sessions",
-            )
+        days = self.sessions().groupBy(utc_day("session_start").alias("day")).agg(
+            F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("sessions")
         )
+        return days.withColumn("average_sessions", F.col("sessions") / F.col("active_users"))
+
+    def pairs(self) -> DataFrame:
+        return self.pair_store.rows()
 
     def standings(self) -> DataFrame:
-        return self.points.read().groupBy("user_id").agg(
-            F.sum("points").cast("long").alias("total_points_won")
+        """League points of every user over all stored pairs."""
+        side = lambda who: F.struct(
+            F.col(f"{who}_user_id").alias("user_id"), F.coalesce(f"{who}_user_points", F.lit(0)).alias("points")
         )
-
-
-__all__ = ["BucketedTable", "TelemetryStream", "bucket_of"]
+        sides = self.pairs().select(F.inline(F.array(side("home"), side("away")))).where(F.col("user_id").isNotNull())
+        return sides.groupBy("user_id").agg(F.sum("points").cast("long").alias("total_points_won"))

@@ -12,6 +12,7 @@ from compare import normalized
 from matchday.operators.cleaning import clean_events
 from matchday.plans import jobs, pipelines
 from matchday.schemas import MATCH_STATS_COLUMNS
+from matchday.sources.versioned import EventLog
 from matchday.sources import (
     dataset_complete,
     parse_event_lines,
@@ -121,17 +122,49 @@ def test_jdbc_round_trip(spark, tables):
 
 
 def test_upsert_is_idempotent_and_equals_clean_union(spark, scratch, tables):
-    path = os.path.join(scratch, "log")
-    pipelines.store_event_log(tables.cleaned(), path, buckets=8)
+    log = EventLog(spark, os.path.join(scratch, "log"))
     delivery = parse_event_lines(tables.lines())
-    pipelines.upsert_event_log(spark, path, delivery, buckets=8)
-    once = normalized(spark.read.parquet(path).select(*pipelines.EVENT_COLUMNS).collect())
-    pipelines.upsert_event_log(spark, path, delivery, buckets=8)
-    twice = normalized(spark.read.parquet(path).select(*pipelines.EVENT_COLUMNS).collect())
+    log.merge(tables.events(), 0)
+    changed = log.merge(delivery, 1).count()
+    once = normalized(log.rows().collect())
+    assert 0 < changed < delivery.count()
+    assert log.merge(delivery, 2).count() == 0
+    log.merge(delivery, 1)  # the same version again, as after a stopped run
+    twice = normalized(log.rows().collect())
     pooled = tables.events().select(*pipelines.EVENT_COLUMNS).unionByName(delivery)
     assert once == twice == normalized(clean_events(pooled).collect())
 
 
+def test_a_small_change_writes_touched_users_only(spark, scratch, tables):
+    log = EventLog(spark, os.path.join(scratch, "log"))
+    stats = pipelines.SessionStatsTable(spark, os.path.join(scratch, "stats"), tables.timezones())
+    for _ in range(2):  # the second time as after a stopped run
+        changes = log.merge(tables.events(), 0)
+        stats.refresh(log.rows(), changes, 0)
+    user = tables.pings().where("user_id is not null").groupBy("user_id").count().orderBy("count", "user_id").first().user_id
+    late = tables.events().where(F.col("event_data.user_id") == user).where("event_type = 'session_ping'").limit(1)
+    changes = log.merge(late.withColumn("event_id", F.lit(-5).cast("long")), 1)
+    stats.refresh(log.rows(), changes, 1)
+    written = spark.read.parquet(os.path.join(scratch, "stats", "rows", "version=1"))
+    assert changes.count() == 1 and {r[0] for r in written.select("user_id").distinct().collect()} == {user}
+    assert stats.rows().count() == tables.stats().count() + written.count() - tables.stats().where(F.col("user_id") == user).count()
+
+
+def test_partitioned_writes_do_not_scatter_files(spark, scratch):
+    rows = spark.range(0, 2000, 1, 40).select("id", (F.col("id") % 3).alias("part"))
+    path = os.path.join(scratch, "parts")
+    write_dataset(rows, path, partition_by=["part"])
+    assert sum(len([f for f in files if f.endswith(".parquet")]) for _, _, files in os.walk(path)) == 3
+
+
+def test_lines_that_are_not_one_object(spark):
+    good = '{"event_id": 1, "event_type": "match", "event_timestamp": 5}'
+    # Made-up broken lines.
+    lines = [good, f"{good} trailing", good * 2, f"{good},{good}", good.replace('"', "'")]
+    rows = parse_event_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert sorted(r.event_id or 0 for r in rows) == [0, 0, 0, 0, 1]
+
+
 def test_refresh_equals_full_rebuild(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     refreshed = jobs.refresh_session_stats_after_merge(spark, folder)

@@ -12,7 +12,9 @@ from compare import normalized
 from matchday.operators.matches import user_total_points
 from matchday.operators.sessions import session_table, sessionize_pings
 from matchday.plans import jobs
-from matchday.streaming import dedup_within_watermark, event_stream, run_until_caught_up
+from matchday.schemas import RAW_EVENT
+from matchday.streaming import TelemetryStream, dedup_within_watermark, event_stream, run_until_caught_up
+from matchday.streaming import jobs as stream_jobs
 from matchday.streaming.jobs import run_telemetry_stream
 
 
@@ -35,26 +37,27 @@ def stream_result(spark, data_root, tmp_path_factory):
     source = str(tmp_path_factory.mktemp("source"))
     root = str(tmp_path_factory.mktemp("state"))
     files = _arrival_files(t.events(), staged, 4)
-    stores = dict(curated=True, users=True, matches=True, max_files_per_trigger=1, buckets=8)
+    stores = dict(facts=True, sessions=True, matches=True, max_files_per_trigger=1)
     for f in files[:2]:
         os.link(f, os.path.join(source, os.path.basename(f)))
-    run_telemetry_stream(spark, source, root, t.timezones(), "*.parquet", **stores)
+    run_telemetry_stream(spark, source, root, t.timezones(), **stores)
     for f in files[2:]:
         os.link(f, os.path.join(source, os.path.basename(f)))
-    sink = run_telemetry_stream(spark, source, root, t.timezones(), "*.parquet", **stores)
+    sink = run_telemetry_stream(spark, source, root, t.timezones(), **stores)
     return t, sink, root
 
 
 def test_batches_were_separate(stream_result):
     _, _, root = stream_result
-    assert len(os.listdir(os.path.join(root, "_batches"))) == 4
+    assert {f for f in os.listdir(os.path.join(root, "log")) if f[0] == "v"} == {f"version={i}" for i in range(4)}
 
 
-def test_curated_datasets(spark, stream_result, tmp_path):
+def test_curated_datasets(stream_result):
     t, sink, _ = stream_result
-    for kind, store in sink.curated.items():
-        want = {"registration": t.registrations(), "session_ping": t.pings(), "match": t.matches()}[kind]
-        assert normalized(store.rows().collect()) == normalized(want.collect()), kind
+    wanted = {"registration": t.registrations(), "session_ping": t.pings(), "match": t.matches()}
+    for kind, want in wanted.items():
+        assert normalized(sink.curated(kind).collect()) == normalized(want.collect()), kind
+    assert {r.dataset: r.rows for r in sink.curated_counts().collect()} == {k: w.count() for k, w in wanted.items()}
 
 
 def test_session_fact(stream_result):
@@ -66,7 +69,7 @@ def test_sessions_and_daily_activity(stream_result):
     t, sink, _ = stream_result
     sessions = session_table(sessionize_pings(t.pings())).where("user_id IS NOT NULL")
     want = sessions.select("user_id", "session_start", "session_end", "pings")
-    assert normalized(sink.sessions.rows().collect()) == normalized(want.collect())
+    assert normalized(sink.sessions().collect()) == normalized(want.collect())
     daily = {r.day: (r.active_users, r.sessions) for r in sink.daily_activity().collect()}
     exact = {
         r.day: (r.a, r.s)
@@ -79,56 +82,57 @@ def test_sessions_and_daily_activity(stream_result):
 
 def test_pairs_and_standings(stream_result):
     t, sink, _ = stream_result
-    assert normalized(sink.pair_rows().collect()) == normalized(t.match_stats().collect())
+    assert normalized(sink.pairs().collect()) == normalized(t.match_stats().collect())
     assert normalized(sink.standings().collect()) == normalized(user_total_points(t.sides()).collect())
 
 
-@pytest.mark.parametrize("lateness", ["1 hour", "1000 days"])
-def test_watermark_dedup_keeps_one_row_per_id(spark, data_root, tmp_path, lateness):
-    """Ids are never repeated. Events older than the watermark when they
-    arrive are dropped, so only a lateness covering the whole time range
-    (registrations reach back more than a year) keeps every id."""
+def test_watermark_dedup_keeps_every_id_once(spark, data_root, tmp_path):
+    """Late events are kept, whatever the order in which files arrive."""
     t = jobs.Tables(spark, os.path.join(data_root, "sf0.001"))
     source = str(tmp_path / "src")
-    _arrival_files(t.events(), source, 3)
+    _arrival_files(t.events().orderBy(F.desc("event_timestamp")), source, 5)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     q = (
-        dedup_within_watermark(event_stream(spark, source, "*.parquet", 1), lateness)
+        dedup_within_watermark(event_stream(spark, source, 1))
         .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt).start()
     )
     run_until_caught_up(q)
-    rows = spark.read.parquet(out)
-    ids = {r[0] for r in rows.select("event_id").collect()}
-    assert rows.count() == len(ids)
-    cleaned = {r[0] for r in t.cleaned().select("event_id").collect()}
-    assert ids <= cleaned
-    if lateness == "1000 days":
-        assert ids == cleaned
+    ids = [r[0] for r in spark.read.parquet(out).select("event_id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in t.cleaned().select("event_id").collect())
 
 
-def test_bounded_pairs_forget_old_events(spark, data_root, tmp_path):
+def test_one_file_or_a_folder_of_parts(spark, data_root, tmp_path):
     t = jobs.Tables(spark, os.path.join(data_root, "sf0.001"))
-    source = str(tmp_path / "src")
-    # Arrival follows event time from file to file (within each file the
-    # order is arbitrary), so no event is later than the allowed lateness.
-    ts = F.col("event_timestamp")
-    cuts = [1760486400, 1761264000]  # 2025-10-15 and 2025-10-24, UTC
-    pieces = [
-        t.events().where(ts < cuts[0]),
-        t.events().where((ts >= cuts[0]) & (ts < cuts[1])),
-        t.events().where((ts >= cuts[1]) | ts.isNull()),
+    t.events().repartition(3).write.parquet(str(tmp_path / "game_events.parquet"))
+    t.timezones().write.parquet(str(tmp_path / "timezones.parquet"))
+    for job in (stream_jobs.stream_curate_events, stream_jobs.stream_pair_matches):
+        folder, file = (normalized(job(spark, d).collect()) for d in (str(tmp_path), t.base))
+        assert folder == file and folder
+
+
+def test_resent_events_keep_finished_pairs(spark, data_root, tmp_path):
+    """A start and its end, another match ten days later, then copies of the first start."""
+    event = lambda i, at, match, goals: (i, "match", at, None, (None, None, None, None, match, "h", "a", goals, goals))
+    day = 1760000000
+    deliveries = [
+        [event(1, day, "m", None), event(2, day + 300, "m", 1)],
+        [event(3, day + 864000, "n", None)],
+        [event(1, day, "m", None)],
+        [event(1, day - 60, "m", None)],
     ]
-    os.makedirs(source)
-    for i, piece in enumerate(pieces):
-        pq.write_table(piece.toArrow(), os.path.join(source, f"part-{i:03d}.parquet"))
-    bound = 6 * 3600
-    sink = run_telemetry_stream(
-        spark, source, str(tmp_path / "state"), t.timezones(), "*.parquet",
-        max_files_per_trigger=1, matches=True, max_pair_gap_seconds=bound, buckets=8,
-    )
+    sink = TelemetryStream(spark, str(tmp_path), matches=True, max_pair_gap_seconds=6 * 3600)
+    lengths = []
+    for i, rows in enumerate(deliveries):
+        sink(spark.createDataFrame(rows, RAW_EVENT), i)
+        lengths.append([r.match_duration for r in sink.pairs().collect()])
+    assert lengths == [[300], [300], [300], [360]]
+
+
+def test_bounded_pairs(spark, data_root, tmp_path):
+    t = jobs.Tables(spark, os.path.join(data_root, "sf0.001"))
+    source = str(tmp_path / "src")
+    _arrival_files(t.events(), source, 3)
+    bound = 600
+    sink = run_telemetry_stream(spark, source, str(tmp_path / "state"), max_files_per_trigger=1, matches=True, max_pair_gap_seconds=bound)
     want = t.match_stats().where(F.abs("match_duration") <= bound)
-    assert normalized(sink.pair_rows().collect()) == normalized(want.collect())
-    # The log spans four weeks, more than the bound plus lateness: the
-    # earliest events were forgotten once they could no longer pair.
-    stored = sink.match_events.rows().count()
-    assert 0 < stored < t.matches().where(F.col("match_id").isNotNull()).count()
+    assert normalized(sink.pairs().collect()) == normalized(want.collect())
