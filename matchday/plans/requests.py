@@ -1,8 +1,8 @@
 """Report requests: validate the options users typed into the report tool and
 answer all valid requests in one batch.
 
-Answers are joins of the requests against reports computed once for every
-day (and once for all time), never one query per request.
+Reports are computed once for every day (and once for all time), never one
+query per request, and requests for the same report share its rows.
 """
 
 from __future__ import annotations
@@ -48,85 +48,63 @@ def validate_report_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-ANSWER_COLUMNS = [
-    "request_id",
-    "api",
-    "report_day",
-    "requested_user_id",
-    "as_of",
-    *USER_REPORT_COLUMNS,
-    "active_users",
-    "average_number_of_sessions",
-    "users_with_max_points",
-]
+REPORT_KEY = ["api", "report_day", "as_of", "requested_user_id"]
+ANSWER_COLUMNS = ["request_id", "report_id", *REPORT_KEY, *dict.fromkeys(USER_REPORT_COLUMNS + GAME_REPORT_COLUMNS)]
+
+
+def requested_reports(validated: DataFrame, requested_at: DataFrame | None = None) -> DataFrame:
+    """Each valid request with the key of the report it asks for.
+
+    ``report_id`` names the key: the kind of report, then its day or the date up to
+    which it looks back, then the user if it is about one. Game reports are
+    never about one user. Only reports over all time have an ``as_of``: the UTC date of
+    ``requested_at`` in the raw request table, or today without that table.
+    """
+    ok = validated.where(F.col("status") == "ok")
+    if requested_at is not None:
+        ok = ok.join(requested_at.select("request_id", F.to_date("requested_at").alias("_asked")), "request_id", "left")
+    else:
+        ok = ok.withColumn("_asked", F.current_date())
+    user_level = F.col("api") == USER_LEVEL
+    keyed = ok.select(
+        "request_id",
+        "api",
+        "report_day",
+        F.when(user_level & F.col("report_day").isNull(), F.col("_asked")).alias("as_of"),
+        F.when(user_level, F.col("user_id")).alias("requested_user_id"),
+    )
+    scope = F.coalesce(F.col("report_day").cast("string"), F.concat(F.lit("until "), F.col("as_of").cast("string")), F.lit("all time"))
+    return keyed.select("request_id", F.concat_ws("/", "api", scope, "requested_user_id").alias("report_id"), *REPORT_KEY)
 
 
 def answer_report_requests(
     validated: DataFrame, stats: DataFrame, sides: DataFrame, requested_at: DataFrame | None = None
 ) -> DataFrame:
-    """Every valid request with the report rows it asks for.
-
-    A user-level request for one user gets that user's row; one for all users
-    gets every user's row. A game-level request gets the game report row. A
-    day means that day's report; no day means all time, with recency measured
-    to the UTC date of ``requested_at``. Requests whose report is empty keep
-    one row with null report columns. ``requested_at`` is the raw request
-    table (``request_id``, ``requested_at``); without it recency is measured to
-    today.
+    """All valid requests, and each report that any of them asks for, once.
+
+    A row with a ``request_id`` is a request; its ``report_id`` leads to the rows of
+    its report, which have no ``request_id``. So the result grows with the requests
+    plus the reports. A report is one user's row, every user's rows or the game's row, for a
+    day or for all time; a report about nothing has no rows.
     """
-    ok = validated.where(F.col("status") == "ok").withColumnRenamed("user_id", "requested_user_id")
-    if requested_at is not None:
-        ok = ok.join(
-            requested_at.select("request_id", F.to_date("requested_at").alias("as_of")),
-            "request_id",
-            "left",
-        )
-    else:
-        ok = ok.withColumn("as_of", F.current_date())
+    asked = requested_reports(validated, requested_at)
+    wanted = asked.drop("request_id").distinct()
 
-    # User level: the daily report of every user, plus the all-time report
-    # keyed by a null day. All-time recency is computed to a fixed reference
-    # date and shifted to each request's own date after the join, so every
-    # report is computed once. One-user requests join by (day, user), all-user
-    # requests by day alone; both are equi-joins, null-safe on the day.
+    # The reports of all days, and those over all time under a null day. Recency over all time is
+    # measured to a fixed date and moved to the date of each report after the join.
     epoch = dt.date(1970, 1, 1)
-    user_rows = (
-        daily_user_reports(stats, sides)
-        .withColumnRenamed("day", "_day")
-        .unionByName(
-            user_report(stats, sides, day=None, as_of=epoch).withColumn(
-                "_day", F.lit(None).cast("date")
-            )
-        )
-    )
-    user_req = ok.where(F.col("api") == USER_LEVEL)
-    same_day = user_req["report_day"].eqNullSafe(user_rows["_day"])
-    one = user_req.where(F.col("requested_user_id").isNotNull()).join(
-        user_rows, same_day & (user_req["requested_user_id"] == user_rows["user_id"]), "left"
-    )
-    every = user_req.where(F.col("requested_user_id").isNull()).join(user_rows, same_day, "left")
-    shift = F.when(F.col("report_day").isNull(), F.datediff("as_of", F.lit(epoch))).otherwise(0)
-    users = [
-        df.drop("_day").withColumn(
-            "days_since_last_login", (F.col("days_since_last_login") + shift).cast("int")
-        )
-        for df in (one, every)
-    ]
-
-    # Game level: the daily reports plus the all-time one, keyed by day.
-    game_rows = daily_game_reports(stats, sides).withColumnRenamed("day", "report_day").unionByName(
-        game_report(stats, sides).withColumn("report_day", F.lit(None).cast("date"))
-    )
-    game_req = ok.where(F.col("api") == GAME_LEVEL)
-    game = game_req.join(
-        game_rows, game_req["report_day"].eqNullSafe(game_rows["report_day"]), "left"
-    ).drop(game_rows["report_day"])
-
-    parts = [*users, game]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    for c in GAME_REPORT_COLUMNS:
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(None))
-    return out.select(*ANSWER_COLUMNS)
+    no_day = F.lit(None).cast("date").alias("_day")
+    user_rows = daily_user_reports(stats, sides).withColumnRenamed("day", "_day")
+    user_rows = user_rows.unionByName(user_report(stats, sides, as_of=epoch).select("*", no_day))
+    game_rows = daily_game_reports(stats, sides).withColumnRenamed("day", "_day")
+    game_rows = game_rows.unionByName(game_report(stats, sides).select("*", no_day))
+
+    same_day = F.col("report_day").eqNullSafe(F.col("_day"))
+    about_users, about_one = F.col("api") == USER_LEVEL, F.col("requested_user_id").isNotNull()
+    one = wanted.where(about_users & about_one).join(user_rows, same_day & (F.col("requested_user_id") == F.col("user_id")))
+    every = wanted.where(about_users & ~about_one).join(user_rows, same_day)
+    moved = F.col("days_since_last_login") + F.coalesce(F.datediff("as_of", F.lit(epoch)), F.lit(0))
+    users = one.unionByName(every).withColumn("days_since_last_login", moved.cast("int"))
+    games = wanted.where(F.col("api") == GAME_LEVEL).join(game_rows, same_day)
+    answers = asked.unionByName(users.drop("_day"), allowMissingColumns=True)
+    return answers.unionByName(games.drop("_day"), allowMissingColumns=True).select(*ANSWER_COLUMNS)

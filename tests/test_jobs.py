@@ -10,6 +10,7 @@ from matchday.operators.cleaning import clean_events
 from matchday.operators.curation import curate_matches, curate_registrations, curate_session_pings
 from matchday.plans import jobs
 from matchday.plans.reports import daily_user_reports
+from matchday.schemas import USER_REPORT_COLUMNS
 from matchday.sources import parse_event_lines
 
 
@@ -30,26 +31,27 @@ def test_curate_event_lines_batch_counts(spark, folder):
     assert got == want and want["session_ping"] > 0
 
 
-def test_answers_cover_every_valid_request(spark, folder):
+def test_answers_hold_each_report_once(spark, folder):
     answers = jobs.answer_report_requests(spark, folder).cache()
     valid = jobs.validate_report_requests(spark, folder).where("status = 'ok'")
-    assert {r[0] for r in answers.select("request_id").distinct().collect()} == {
-        r[0] for r in valid.select("request_id").collect()
-    }
+    asked = answers.where("request_id is not null")
+    assert sorted(r[0] for r in asked.select("request_id").collect()) == sorted(r[0] for r in valid.select("request_id").collect())
+    rows = answers.where("request_id is null")
+    assert rows.count() == rows.select("report_id", "user_id").distinct().count() > 0
+    assert rows.join(asked, "report_id", "left_anti").count() == 0
+
     t = jobs.Tables(spark, folder)
     daily = daily_user_reports(t.stats(), t.sides())
-    one_user_days = answers.where(
-        (F.col("api") == "user-level") & F.col("report_day").isNotNull() & F.col("requested_user_id").isNotNull()
-        & F.col("user_id").isNotNull()
-    )
-    for r in one_user_days.collect():
-        row = daily.where((F.col("day") == r.report_day) & (F.col("user_id") == r.user_id)).collect()
-        assert len(row) == 1 and row[0].number_of_sessions == r.number_of_sessions
-    all_users = answers.where(
-        (F.col("api") == "user-level") & F.col("report_day").isNotNull() & F.col("requested_user_id").isNull()
-    )
-    for r in all_users.groupBy("request_id", "report_day").count().collect():
-        assert r["count"] == max(1, daily.where(F.col("day") == r.report_day).count())
+    columns = ["day", *USER_REPORT_COLUMNS]
+    by_day = rows.where("api = 'user-level' and report_day is not null").withColumnRenamed("report_day", "day")
+    whole = by_day.where("requested_user_id is null")
+    assert normalized(whole.select(*columns).collect()) == normalized(daily.join(whole.select("day").distinct(), "day", "left_semi").select(*columns).collect())
+    one = by_day.where("requested_user_id is not null").select(*columns)
+    assert one.exceptAll(daily.select(*columns)).count() == 0
+    for r in asked.where("api = 'user-level' and as_of is not null").select("report_id", "as_of", "requested_user_id").distinct().collect():
+        want = jobs.user_report_all_time(spark, folder, as_of=r.as_of, user_id=r.requested_user_id)
+        assert normalized(rows.where(F.col("report_id") == r.report_id).select(*USER_REPORT_COLUMNS).collect()) == normalized(want.collect())
+        break
 
 
 def test_merge_is_order_independent(spark, folder):
