@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 from matchday import sources
 from matchday.functions import utc_day
 from matchday.operators import approx, cleaning, curation, matches, quality, sessions
-from matchday.plans import audience, pipelines, reports, requests
+from matchday.plans import audience, pipelines, players, reports, requests
 from matchday.schemas import MATCH_STATS_COLUMNS, TIMEZONES
-from matchday.sources.versioned import EventLog
+from matchday.sources.versioned import EventLog, VersionedTable
 
 # The season the log documents: 28 days from 2025-10-06, last day inclusive.
 SEASON_FIRST_DAY = dt.date(2025, 10, 6)
@@ -451,9 +451,62 @@ def retention_by_registration_day(spark: SparkSession, base_dir: str) -> DataFra
     return audience.retention_by_registration_day(sessionized, t.registrations())
 
 
+def peak_players_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most players in the game at once in every UTC hour, and when."""
+    return players.peak_players_by_hour(session_table(spark, base_dir))
+
+
+def new_player_funnel(spark: SparkSession, base_dir: str, opened: dt.date = SEASON_FIRST_DAY) -> DataFrame:
+    """How many new players get to a first session, match and win, per device."""
+    t = Tables(spark, base_dir)
+    return players.new_player_funnel(t.registrations(), sessions.sessionize_pings(t.pings()), t.match_stats(stage=False), opened)
+
+
+def predict_returning_players(
+    spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2025, 10, 27, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Each player's chance to start a session in the week from ``cutoff`` on."""
+    t = Tables(spark, base_dir)
+    return players.returning_players(_store(spark, sessions.sessionize_pings(t.pings()), "sessionized"), t.matches(), cutoff)
+
+
 # Reports ------------------------------------------------------------------
 
 
+def report_from_json_log(spark: SparkSession, log: str, timezones: str, as_of: dt.date | None = None) -> DataFrame:
+    """The all-time user report of a raw log in JSON Lines, by way of storage:
+    the log is curated into datasets, the facts come from these, the report from the facts."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    root = sources.scratch_folder(spark, "season")
+    curated = pipelines.curate_event_log(sources.read_raw_events(spark, log), f"{root}/curated")
+    facts = pipelines.store_facts(spark, curated, sources.read_timezones(spark, timezones), f"{root}/facts")
+    return user_report_from_facts(spark, facts, as_of)
+
+
+def user_report_from_facts(spark: SparkSession, facts: dict[str, str], as_of: dt.date | None = None) -> DataFrame:
+    """The all-time user report from facts that :func:`~matchday.plans.pipelines.store_facts` stored."""
+    stats, match_stats = (sources.read_dataset(spark, facts[name]) for name in ("user_session_stats", "match_stats"))
+    return reports.user_report(stats, matches.match_sides_from_stats(match_stats), as_of=as_of)
+
+
+def correct_daily_reports_after_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the daily game reports, merge the delivery into the log and correct
+    the days it changes; returns those days with old and new values."""
+    t = Tables(spark, base_dir)
+    root = sources.scratch_folder(spark, "corrections")
+    log = EventLog(spark, f"{root}/log")
+    stats = pipelines.SessionStatsTable(spark, f"{root}/user_session_stats", t.timezones())
+    published = None
+    for version, delivery in enumerate((t.events(), sources.parse_event_lines(t.lines()))):
+        merged = log.merge(delivery, version)
+        stats.refresh(log.rows(), merged, version)
+        daily = reports.daily_game_reports(stats.rows(), matches.match_sides(curation.curate_matches(log.rows())))
+        published = published or VersionedTable(spark, f"{root}/daily_game_reports", daily.schema, "day")
+        changes = pipelines.correct_daily_reports(published, daily, version)
+    return changes
+
+
+
 def user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user: country, registration time, zone and local time of the first registration."""
     return reports.user_profile(Tables(spark, base_dir).stats(stage=False))
@@ -560,7 +613,7 @@ def validate_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def answer_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every valid report request answered with the report rows it asks for."""
+    """Every valid report request, and each report asked for once."""
     t = Tables(spark, base_dir)
     raw = t.requests()
     return requests.answer_report_requests(

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from matchday.functions import group_key, utc_day
 from matchday.operators.cleaning import clean_events
 from matchday.operators.curation import CURATORS, TIME_COLUMN, curate_registrations, curate_session_pings
+from matchday.operators.matches import build_match_stats
 from matchday.operators.sessions import build_user_session_stats
 from matchday.plans.reports import daily_game_reports, daily_user_reports
 from matchday.schemas import EVENT, EVENT_KINDS, REGISTRATION, SESSION_PING, SESSION_STATS_COLUMNS
@@ -94,6 +95,39 @@ def read_cleaned_kind(spark: SparkSession, path: str, kind: str) -> DataFrame:
     )
 
 
+def read_curated(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """A stored curated dataset of one kind, also if it is empty."""
+    return spark.read.schema(CURATORS[kind](spark.createDataFrame([], EVENT)).schema).parquet(path)
+
+
+def store_facts(spark: SparkSession, curated: dict[str, str], timezones: DataFrame, root: str) -> dict[str, str]:
+    """Derives both facts from the datasets that :func:`curate_event_log` stored
+    and stores them under ``root``. Returns their paths."""
+    registrations, pings, matches = (read_curated(spark, curated[kind], kind) for kind in EVENT_KINDS)
+    facts = {"user_session_stats": build_user_session_stats(pings, registrations, timezones), "match_stats": build_match_stats(matches)}
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in facts}
+    for name, fact in facts.items():
+        write_dataset(fact, paths[name])
+    return paths
+
+
+def correct_daily_reports(published: VersionedTable, reports: DataFrame, version: int) -> DataFrame:
+    """Brings published daily reports in line with new ones; returns the changes.
+
+    Only days whose report differs, is new or is gone are replaced. There is one
+    row for each of them, with the old and new values (``old_...``, ``new_...``), null where
+    there is no report. Equal reports change nothing.
+    """
+    values = [c for c in reports.columns if c != "day"]
+    side = lambda df, name: df.select("day", F.struct(*values).alias(name))
+    both = side(published.rows(), "old").join(side(reports, "new"), "day", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    spark, path = reports.sparkSession, f"{published.path}/changes/version={version}"
+    both.write.mode("overwrite").parquet(path)
+    changes = spark.read.schema(both.schema).parquet(path)
+    published.replace(changes, changes.where("new is not null").select("day", "new.*"), version)
+    return changes.select("day", *[F.col(f"{name}.{v}").alias(f"{name}_{v}") for v in values for name in ("old", "new")])
+
+
 def dataset_row_counts(spark: SparkSession, paths: dict[str, str], label: str = "dataset") -> DataFrame:
     """(``label``, ``rows``) per stored dataset, read back from storage."""
     parts = [
