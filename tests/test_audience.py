@@ -57,6 +57,7 @@ def test_jobs_on_an_empty_log(spark, data_root, tmp_path):
         jobs.build_user_session_stats, jobs.pair_matches, jobs.user_report_all_time, jobs.game_report_all_time, jobs.user_report_range,
         jobs.merge_event_lines_into_log, jobs.refresh_session_stats_after_merge, jobs.write_session_stats_by_day,
         jobs.local_day_activity, jobs.session_length_by_country, jobs.retention_by_registration_day,
+        jobs.peak_players_by_hour, jobs.new_player_funnel, jobs.predict_returning_players, jobs.correct_daily_reports_after_merge,
     ):
         assert job(spark, str(tmp_path)).count() == 0, job.__name__
     assert {r["rows"] for r in jobs.publish_daily_reports(spark, str(tmp_path)).collect()} == {0}
