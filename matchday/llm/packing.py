@@ -119,9 +119,10 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int,
         for space in range(n, capacity):
             while left[n] and room.get(space):
                 lengths, times = room[space].pop()
-                used = min(times, int(left[n]))
-                left[n] -= used
-                room.setdefault(space - n, []).append((lengths + (n,), used))
+                more = min(space // n, int(left[n]))  # the fullest sequence stays the fullest while it has room
+                used = min(times, int(left[n]) // more)
+                left[n] -= more * used
+                room.setdefault(space - more * n, []).append((lengths + (n,) * more, used))
                 if used < times:
                     room[space].append((lengths, times - used))
         if each := int(left[n]):
