@@ -124,12 +124,18 @@ def _links(roots: Callable[[pa.Table], np.ndarray]):
     return link
 
 
+def dealt_apart(totals: DataFrame, key: str) -> DataFrame:
+    """``totals`` (one row per ``key``), no longer lying by ``key``. A join on it then shuffles
+    both sides itself, and only such a join can split a key with very many rows over several tasks."""
+    return totals.repartition(F.xxhash64(key))
+
+
 def compared_in_blocks(rows: DataFrame, group: str) -> DataFrame:
     """``rows`` (``node`` and others) with a ``task``, sorted by it, such that any two
     rows of a ``group`` share a task. A group of up to 1000 rows is one task; a larger one
     is cut into blocks, with a task for each two of them. Groups of one row go."""
     sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"), F.count(F.lit(1)).alias("members"))
-    rows = rows.join(sizes.where("members > 1").drop("members"), group)
+    rows = rows.join(dealt_apart(sizes.where("members > 1").drop("members"), group), group)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     rows = rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     task = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
@@ -150,9 +156,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.where("b > a").join(dealt_apart(least, "a"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("link"))
+        small = large.join(dealt_apart(least, "a"), "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("link"))
         links = staged(small.select("link.*").where("a > b").distinct(), "links")
         before, state = state, links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before or not state[0]:
