@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from matchday import sources
 from matchday.functions import utc_day
 from matchday.operators import approx, cleaning, curation, matches, quality, sessions
-from matchday.plans import audience, pipelines, players, reports, requests
+from matchday.plans import audience, pipelines, players, ratings, reports, requests
 from matchday.schemas import MATCH_STATS_COLUMNS, TIMEZONES
 from matchday.sources.versioned import EventLog, VersionedTable
 
@@ -470,6 +470,11 @@ def predict_returning_players(
     return players.returning_players(_store(spark, sessions.sessionize_pings(t.pings()), "sessionized"), t.matches(), cutoff)
 
 
+def player_strength(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each player's strength from match results and the strength of their opponents."""
+    return ratings.player_strength(Tables(spark, base_dir).match_stats(stage=False))
+
+
 # Reports ------------------------------------------------------------------
 
 
