@@ -231,7 +231,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = load_decoder(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches, "ids", 1 << 20):
             ids = batch.column("ids")
             values, ends = ids.flatten().to_numpy(), np.cumsum([0, *(n or 0 for n in pc.list_value_length(ids).to_pylist())])
             texts = [own.decode(values[a:b]) for a, b in pairwise(ends)]

@@ -105,10 +105,12 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes | None]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text (one row at
-    least), so that arrays over a batch stay small."""
+    """The same rows in batches of about ``size`` bytes of text, or as many items
+    of a list column (one row at least), so that arrays over a batch stay small."""
     for batch in batches:
-        filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        filled = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:
             done = filled[at - 1] if at else 0
