@@ -16,20 +16,20 @@ NOTHING = np.iinfo(np.int64).min
 
 
 def _packed(scale: int):
-    """Packs the valid vectors of one part into a matrix for each dimension."""
+    """Packs the valid vectors of one part into a matrix for each dimension, repeated rows once."""
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         ids, vectors = table.column("id").to_numpy(), table.column("vector").to_pylist()
-        by_dim: dict[int, list[tuple[int, np.ndarray]]] = {}
+        by_dim: dict[int, set[tuple[int, bytes]]] = {}
         for i, v in zip(ids, vectors, strict=True):
             v = np.array(v, dtype=np.float64)  # a null component becomes nan
             if np.isfinite(v).all():
-                by_dim.setdefault(len(v), []).append((i, np.floor(scale * v).clip(-(2.0**62), 2.0**62)))
+                v = np.floor(scale * v).clip(-(2.0**62), 2.0**62).astype(np.int64)
+                by_dim.setdefault(len(v), set()).add((i, v.tobytes()))
         rows = []
-        for dim, own in by_dim.items():
-            own.sort(key=lambda x: x[0])
-            matrix = np.array([v for _, v in own]).astype(np.int64)
-            rows.append((key[0].as_py(), dim, np.array([i for i, _ in own], dtype=np.int64).tobytes(), matrix.tobytes()))
+        for dim, different in by_dim.items():
+            own = sorted(different)
+            rows.append((key[0].as_py(), dim, np.array([i for i, _ in own], dtype=np.int64).tobytes(), b"".join(v for _, v in own)))
         names = ["part", "dim", "ids", "vectors"]
         types = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
         return pa.table({n: pa.array([r[k] for r in rows], t) for k, (n, t) in enumerate(zip(names, types, strict=True))})
@@ -64,7 +64,9 @@ def _tiles(k: int):
                 scores = tile_scores(*(np.frombuffer(row[x], dtype=np.int64).reshape(-1, row["dim"]) for x in ("q_vectors", "vectors")))
                 scores[q[:, None] == c[None, :]] = NOTHING  # a query does not find itself
                 i, j = best_of_tile(scores, c, k)
-                yield pa.RecordBatch.from_pydict({"query_id": q[i], "vec_id": c[j], "score": scores[i, j], "part": np.full(len(i), row["part"], dtype=np.int32)})
+                nth = i - np.searchsorted(q, q[i])  # among the queries that share an id
+                dim, part = (np.full(len(i), row[x], dtype=np.int32) for x in ("dim", "part"))
+                yield pa.RecordBatch.from_pydict({"query_id": q[i], "dim": dim, "nth": nth, "vec_id": c[j], "score": scores[i, j], "part": part})
 
     return search
 
@@ -85,7 +87,9 @@ def nearest(
 
     Vectors that are null or empty, or hold a null, infinite or nan component, take no
     part; vectors of different lengths do not meet. Rows that share an id are
-    not candidates of each other. No rows give no rows. Other columns are not read.
+    not candidates of each other. Those that also have the same components count once, as a
+    query and as a candidate; the others are vectors of their own, each with its own k
+    candidates under the shared ``query_id``. No rows give no rows. Other columns are not read.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & (F.size("vector") > 0))
@@ -102,12 +106,12 @@ def nearest(
     )
     candidates = packs(rows, shards).select("part", every(blocks).alias("block"), "dim", "ids", "vectors")
     found = queries.join(candidates, ["block", "part", "dim"]).mapInArrow(
-        _tiles(k), "query_id long, vec_id long, score long, part int"
+        _tiles(k), "query_id long, dim int, nth long, vec_id long, score long, part int"
     )
     while True:
         shards = -(-shards // FAN_IN)
         found = found.withColumn("part", (F.col("part") / FAN_IN).cast("int"))
-        best = Window.partitionBy("query_id", "part").orderBy(F.desc("score"), "vec_id")
+        best = Window.partitionBy("query_id", "dim", "nth", "part").orderBy(F.desc("score"), "vec_id")
         found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         if shards == 1:
             return found.select("query_id", "rank", "vec_id", "score")

@@ -92,6 +92,16 @@ def test_nearest_vectors(spark):
     assert nearest(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_of_repeated_ids(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [0.0, -1.0]), (1, [1.0])]
+    rows += [(i, [i / 10, i / 10]) for i in range(2, 9)] + [(8, [0.8, 0.8]), (9, [2.0])]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in nearest(docs, F.col("vec_id") < 2, k=5).select("query_id", "rank", "vec_id").collect()]
+    up, down = [8, 7, 6, 5, 4], [0, 2, 3, 4, 5]
+    want = [(q, n, c) for q, best in ((0, up), (1, up), (1, down), (1, [9])) for n, c in enumerate(best, 1)]
+    assert sorted(got) == sorted(want)
+
+
 def test_large_components_stay_exact():
     a = np.array([[2**40 + 1, 3], [1, -1]])
     assert (tile_scores(a[:1] // 2**12, a) == (a[:1] // 2**12) @ a.T).all()
