@@ -6,12 +6,32 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import bpe, chat, exact_dedup, language, licenses, near_dedup, packing, quality, substring_dedup, topk
+from matchday.llm import (
+    bpe,
+    chat,
+    divergence,
+    exact_dedup,
+    language,
+    licenses,
+    near_dedup,
+    packing,
+    prefix_trie,
+    quality,
+    rank_tokens,
+    substring_dedup,
+    topk,
+)
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
+IDS_IN_A_RUN = 1 << 16
 GOOD = 0.5
 
 
@@ -121,3 +141,56 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near-duplicates, on four-word shingles."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"), shingle_words=4)
+
+
+def trie_digests(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the trie of all conversations; the ids of those that end at a node as a digest."""
+    trie = prefix_trie.prefix_trie(turns, conv_ids)
+    nothing = F.sha2(F.lit(""), 256)
+    nodes = trie.nodes.join(id_digests(trie.ends), "node", "left")
+    return nodes.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", nothing).alias("ends_sha256")
+    )
+
+
+def id_digests(ends: DataFrame) -> DataFrame:
+    """(``node``, ``ends_sha256``): the digest of each node's ascending ``conv_id``, joined by
+    commas. Ids are sorted in runs of bounded size; a digest reads its runs one by one."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, digest = None, sha256()
+        for batch in batches:
+            done = []
+            for row in batch.to_pylist():
+                if row["node"] != node:
+                    if node is not None:
+                        done.append((node, digest.hexdigest()))
+                    node, digest = row["node"], sha256()
+                else:
+                    digest.update(b",")
+                digest.update(row["ids"].encode())
+            if done:
+                yield pa.RecordBatch.from_pydict(dict(zip(("node", "ends_sha256"), map(list, zip(*done, strict=True)), strict=True)))
+        if node is not None:
+            yield pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [digest.hexdigest()]})
+
+    runs = ends.groupBy("node", F.floor(F.col("conv_id") / IDS_IN_A_RUN).alias("run")).agg(F.sort_array(F.collect_list("conv_id")).alias("ids"))
+    runs = runs.select("node", "run", F.array_join(F.col("ids").cast("array<string>"), ",").alias("ids"))
+    return runs.repartition("node").sortWithinPartitions("node", "run").select("node", "ids").mapInArrow(digests, "node string, ends_sha256 string")
+
+
+def rank_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token ids by merge ranks and the bytes they decode to, as digests."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    ids = rank_tokens.encode_texts(table(spark, folder, "documents"), ranks)
+    return rank_tokens.decode_ids(ids, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each one."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
