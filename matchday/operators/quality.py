@@ -241,9 +241,10 @@ def ping_gap_histogram(stats: DataFrame, gap_seconds: int = 60) -> DataFrame:
 
 
 def known_zone_names(spark: SparkSession) -> DataFrame:
-    """The region zone ids of the JVM's time-zone rules, the rules Spark uses
-    to convert times. About 600 names, a bounded dimension."""
-    names = sorted(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    """The region zone ids of the JVM's time-zone rules and its short names (such as
+    ``PST``), with which Spark converts times. About 600 names, a bounded dimension."""
+    zones = spark.sparkContext._jvm.java.time.ZoneId
+    names = sorted({*zones.getAvailableZoneIds(), *zones.SHORT_IDS.keySet()})
     return spark.createDataFrame([(n,) for n in names], "timezone string")
 
 

@@ -36,19 +36,22 @@ def registrations_with_timezone(registrations: DataFrame, timezones: DataFrame)
     dimension, which Spark broadcasts when its measured size is under the
     broadcast threshold.
     """
-    zones = timezones.select("country", "timezone")
-    return registrations.join(zones, "country", "left").select(
+    return _with_local_time(registrations, timezones).select(
         "event_id",
         "user_id",
         "country",
         "registration_timestamp",
         "timezone",
-        local_wall_clock("registration_timestamp", "timezone").alias(
-            "registration_local_datetime"
-        ),
+        "registration_local_datetime",
     )
 
 
+def _with_local_time(registrations: DataFrame, timezones: DataFrame) -> DataFrame:
+    zones = timezones.select("country", "timezone")
+    local = local_wall_clock("registration_timestamp", "timezone")
+    return registrations.join(zones, "country", "left").withColumn("registration_local_datetime", local)
+
+
 def pings_with_registration(pings: DataFrame, registrations_tz: DataFrame) -> DataFrame:
     """Every ping with every registration of its (non-null) user; pings of
     unregistered or null users keep one row with null registration columns."""
@@ -67,6 +70,26 @@ def pings_with_registration(pings: DataFrame, registrations_tz: DataFrame) -> Da
     )
 
 
+def pings_with_registration_in_force(pings: DataFrame, registrations: DataFrame, timezones: DataFrame) -> DataFrame:
+    """Every ping once, with the registration in force at that moment: its user's latest
+    one up to then, of several at the same time the one with the largest event id.
+
+    Pings before the first registration, of unregistered and of null users keep null
+    registration columns. Each registration holds from its time to that of the next one, so a
+    ping meets at most one; only registrations are put in order, and a
+    user with very many pings is an ordinary skewed join, which adaptive execution splits.
+    """
+    columns = ["country", "device_os", "registration_timestamp", "timezone", "registration_local_datetime"]
+    by_user = Window.partitionBy("user_id").orderBy("registration_timestamp", "event_id")
+    held = _with_local_time(registrations.where(F.col("user_id").isNotNull()), timezones)
+    held = held.withColumn("_until", F.lead("registration_timestamp").over(by_user)).select("user_id", *columns, "_until")
+    own = pings.select("event_id", "user_id", "type", _TS)
+    known, held = own.where(F.col("user_id").isNotNull()).alias("p"), held.alias("r")
+    in_force = (F.col(_TS) >= F.col("registration_timestamp")) & (F.col("_until").isNull() | (F.col(_TS) < F.col("_until")))
+    joined = known.join(held, (F.col("p.user_id") == F.col("r.user_id")) & in_force, "left").select("p.*", *columns)
+    return joined.unionByName(own.where(F.col("user_id").isNull()), allowMissingColumns=True)
+
+
 def _chunked(
     pings: DataFrame, chunk_seconds: int, chunk_rows: int = CHUNK_ROWS
 ) -> tuple[DataFrame, DataFrame]:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from matchday import sources
 from matchday.functions import utc_day
 from matchday.operators import approx, cleaning, curation, matches, quality, sessions
-from matchday.plans import audience, pipelines, players, ratings, reports, requests
+from matchday.plans import audience, league, pipelines, players, ratings, reports, requests
 from matchday.schemas import MATCH_STATS_COLUMNS, TIMEZONES
 from matchday.sources.versioned import EventLog, VersionedTable
 
@@ -298,6 +298,12 @@ def pings_with_registration(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def pings_with_registration_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ping once, with the registration its user had at that moment."""
+    t = Tables(spark, base_dir)
+    return sessions.pings_with_registration_in_force(t.pings(), t.registrations(), t.timezones())
+
+
 def sessionize_pings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pings with gap to the previous ping, new-session flag and session number."""
     return sessions.sessionize_pings(Tables(spark, base_dir).pings())
@@ -328,6 +334,11 @@ def points_leaders(spark: SparkSession, base_dir: str, day: dt.date | None = Non
     return matches.points_leaders(Tables(spark, base_dir).sides(), day)
 
 
+def league_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every player's place in the league, with wins, draws, losses and goals."""
+    return league.league_table(Tables(spark, base_dir).match_stats())
+
+
 def match_outcomes_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of match start: matches, home wins, draws, away wins and goals."""
     return matches.match_outcomes_by_day(Tables(spark, base_dir, stage=False).match_stats())
@@ -444,6 +455,18 @@ def session_length_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return audience.session_length_by_country(sessions.session_table(sessions.sessionize_pings(t.pings())), t.registrations())
 
 
+def activity_by_country_device_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active users and sessions by country, device and day, with every subtotal."""
+    t = Tables(spark, base_dir)
+    return audience.activity_by_country_device_day(sessions.sessionize_pings(t.pings()), t.registrations())
+
+
+def rolling_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a small summary of each day's users; daily, weekly and four-weekly users come from these alone."""
+    sketches = audience.daily_user_sketches(sessions.sessionize_pings(Tables(spark, base_dir).pings()))
+    return audience.rolling_active_users(_store(spark, sketches, "daily_users"))
+
+
 def retention_by_registration_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each registration day's users who start a session n days later."""
     t = Tables(spark, base_dir)

@@ -116,11 +116,12 @@ def correct_daily_reports(published: VersionedTable, reports: DataFrame, version
 
     Only days whose report differs, is new or is gone are replaced. There is one
     row for each of them, with the old and new values (``old_...``, ``new_...``), null where
-    there is no report. Equal reports change nothing.
+    there is no report. Equal reports change nothing. The old reports are those before
+    ``version``, so the same correction run again ends the same.
     """
     values = [c for c in reports.columns if c != "day"]
     side = lambda df, name: df.select("day", F.struct(*values).alias(name))
-    both = side(published.rows(), "old").join(side(reports, "new"), "day", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    both = side(published.rows(before=version), "old").join(side(reports, "new"), "day", "full").where(~F.col("old").eqNullSafe(F.col("new")))
     spark, path = reports.sparkSession, f"{published.path}/changes/version={version}"
     both.write.mode("overwrite").parquet(path)
     changes = spark.read.schema(both.schema).parquet(path)
@@ -170,8 +171,8 @@ class SessionStatsTable(VersionedTable):
         events = log.where(F.col("event_type").isin(*_PLAY_KINDS)).withColumn("_g", group_key(F.col("event_data.user_id")))
         self.replace(users, self._built(events.join(users, "_g", "left_semi").drop("_g")), version)
 
-    def rows(self) -> DataFrame:
-        return super().rows().select(*SESSION_STATS_COLUMNS)
+    def rows(self, before: int | None = None) -> DataFrame:
+        return super().rows(before).select(*SESSION_STATS_COLUMNS)
 
 
 def write_session_stats_by_day(stats: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -280,7 +280,8 @@ def daily_game_reports(stats: DataFrame, sides: DataFrame) -> DataFrame:
     """The one-day game report of every day at once, in one pass.
 
     Leaders per day: per (day, user) points, the day's top by a grouped max
-    joined back on the day (one row per day), then the day's sorted list.
+    joined back on the day (one row per day), then the day's sorted list. A day
+    with leaders but without session starts has counts of 0.
     """
     counts = _start_counts(stats.where(_new()).withColumn("day", utc_day(_TS)), "day")
     points = (
@@ -296,7 +297,7 @@ def daily_game_reports(stats: DataFrame, sides: DataFrame) -> DataFrame:
         .groupBy("day")
         .agg(F.sort_array(F.collect_list("user_id")).alias("users_with_max_points"))
     )
-    return counts.join(leaders, "day").select("day", *GAME_REPORT_COLUMNS)
+    return leaders.join(counts, "day", "left").fillna(0, counts.columns).select("day", *GAME_REPORT_COLUMNS)
 
 
 def daily_user_reports(

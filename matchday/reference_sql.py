@@ -292,9 +292,9 @@ pts AS (
 lead AS (
   SELECT day, list(user_id ORDER BY user_id) AS users_with_max_points FROM pts
   WHERE (day, p) IN (SELECT day, max(p) FROM pts GROUP BY day) GROUP BY day)
-SELECT c.day, c.active_users, c.number_of_sessions, c.average_number_of_sessions,
-       lead.users_with_max_points
-FROM c JOIN lead ON c.day = lead.day
+SELECT lead.day, coalesce(c.active_users, 0) AS active_users, coalesce(c.number_of_sessions, 0) AS number_of_sessions,
+       coalesce(c.average_number_of_sessions, 0) AS average_number_of_sessions, lead.users_with_max_points
+FROM lead LEFT JOIN c ON c.day = lead.day
 """,
 )
 
@@ -601,6 +601,40 @@ SELECT request_id,
        ELSE 'ok' END AS status
 FROM report_requests
 """,
+    "league_table": _with(
+        CURATED + MATCH,
+        """, sides AS (
+             SELECT home_user_id AS user_id, home_user_points AS p, home_goals_scored AS own, away_goals_scored AS other FROM MS
+             UNION ALL SELECT away_user_id, away_user_points, away_goals_scored, home_goals_scored FROM MS)
+           SELECT rank() OVER (ORDER BY coalesce(sum(p), 0) DESC) AS place, user_id, coalesce(sum(p), 0) AS total_points_won,
+             count(*) AS matches, count(*) FILTER (WHERE p = 3) AS wins, count(*) FILTER (WHERE p = 1) AS draws,
+             count(*) FILTER (WHERE p = 0) AS losses, coalesce(sum(own) FILTER (WHERE p IS NOT NULL), 0) AS goals_scored,
+             coalesce(sum(other) FILTER (WHERE p IS NOT NULL), 0) AS goals_conceded
+           FROM sides WHERE user_id IS NOT NULL GROUP BY user_id""",
+    ),
+    "pings_with_registration_in_force": _with(
+        CURATED,
+        """SELECT event_id, user_id, "type", session_timestamp, country, device_os, registration_timestamp, timezone,
+             registration_local_datetime FROM (
+             SELECT p.*, r.country, r.device_os, r.registration_timestamp, z.timezone,
+               timezone(z.timezone, to_timestamp(r._e)) AS registration_local_datetime,
+               row_number() OVER (PARTITION BY p.event_id ORDER BY r._e DESC NULLS LAST, r.event_id DESC) AS n
+             FROM pings p LEFT JOIN regs r ON p.user_id = r.user_id AND r._e <= p._e LEFT JOIN timezones z ON r.country = z.country)
+           WHERE n = 1""",
+    ),
+    "activity_by_country_device_day": _with(
+        SESSIONIZED,
+        """, homes AS (
+             SELECT user_id, country, device_os, row_number() OVER (PARTITION BY user_id
+               ORDER BY registration_timestamp, country NULLS LAST, device_os NULLS LAST) AS n FROM regs WHERE user_id IS NOT NULL),
+           starts AS (
+             SELECT s.user_id, h.country, h.device_os, CAST(session_timestamp AS DATE) AS day
+             FROM sessionized s LEFT JOIN homes h ON s.user_id = h.user_id AND h.n = 1 WHERE is_new_session)
+           SELECT country, device_os, day, grouping(country) = 1 AS all_countries, grouping(device_os) = 1 AS all_devices,
+             grouping(day) = 1 AS all_days, count(DISTINCT user_id) AS active_users, count(*) AS number_of_sessions,
+             count(*) / (count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END)) AS average_number_of_sessions
+           FROM starts GROUP BY CUBE (country, device_os, day) HAVING count(*) > 0""",
+    ),
     "stream_curate_events": CURATED_COUNTS,
     "stream_user_session_stats": _with(FACT, f"SELECT {FACT_COLUMNS} FROM S"),
     "stream_sessionize_pings": _with(

@@ -38,6 +38,32 @@ def test_retention(players):
     assert got == {(8, 2): (2, 2, 1.0), (8, 3): (2, 0, 0.0), (8, 4): (2, 0, 0.0), (9, 1): (1, 1, 1.0), (9, 2): (1, 0, 0.0), (9, 3): (1, 0, 0.0)}
 
 
+def test_rolling_users_come_from_daily_summaries(spark):
+    """Made-up players: one group plays daily, others once; some days nobody plays."""
+    start = dt.date(2025, 9, 1)
+    days = [d for d in range(60) if d % 7 != 3]
+    rows = [(f"daily{u}", d) for u in range(300) for d in days] + [(f"once{d}-{u}", d) for d in days for u in range(200)] + [(None, 3)]
+    starts = spark.createDataFrame([(u, dt.datetime.combine(start + dt.timedelta(d), dt.time(12)), True) for u, d in rows], SESSIONS)
+    sketches = audience.daily_user_sketches(starts).cache()
+    assert sketches.agg(F.max(F.length("users"))).first()[0] <= 2**audience.SKETCH_BITS + 100
+    exact = lambda last, n: len({u for u, d in rows if u and last - n < d <= last})
+    got = {(r.day - start).days: tuple(r)[1:] for r in audience.rolling_active_users(sketches).collect()}
+    assert sorted(got) == days
+    for d, estimates in got.items():
+        for n, users in zip((1, 7, 28), estimates, strict=True):
+            assert abs(users - exact(d, n)) <= 0.05 * exact(d, n)
+    month = audience.active_users_between(sketches, start, start + dt.timedelta(29)).first().active_users
+    assert abs(month - exact(29, 30)) <= 0.05 * exact(29, 30)
+    assert audience.active_users_between(sketches, dt.date(2020, 1, 1), dt.date(2020, 1, 2)).first().active_users == 0
+
+
+def test_all_countries_and_devices_are_the_daily_report(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    days = jobs.activity_by_country_device_day(spark, folder).where("all_countries and all_devices and not all_days")
+    daily = jobs.daily_session_activity(spark, folder)
+    assert normalized(days.select(*daily.columns).collect()) == normalized(daily.collect())
+
+
 def test_jobs_agree_with_related_reports(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     total = lambda df: df.agg(F.sum("number_of_sessions")).first()[0]
@@ -58,6 +84,7 @@ def test_jobs_on_an_empty_log(spark, data_root, tmp_path):
         jobs.merge_event_lines_into_log, jobs.refresh_session_stats_after_merge, jobs.write_session_stats_by_day,
         jobs.local_day_activity, jobs.session_length_by_country, jobs.retention_by_registration_day,
         jobs.peak_players_by_hour, jobs.new_player_funnel, jobs.predict_returning_players, jobs.correct_daily_reports_after_merge,
+        jobs.league_table, jobs.rolling_active_users, jobs.activity_by_country_device_day, jobs.pings_with_registration_in_force,
     ):
         assert job(spark, str(tmp_path)).count() == 0, job.__name__
     assert {r["rows"] for r in jobs.publish_daily_reports(spark, str(tmp_path)).collect()} == {0}

@@ -7,7 +7,7 @@ import pytest
 
 from compare import normalized
 from matchday.plans import jobs, pipelines
-from matchday.schemas import GAME_REPORT_COLUMNS
+from matchday.schemas import EVENT_DATA, GAME_REPORT_COLUMNS, RAW_EVENT
 from matchday.sources.versioned import VersionedTable
 
 
@@ -44,6 +44,8 @@ def test_only_changed_days_are_corrected(spark, scratch):
     changes = {tuple(r) for r in pipelines.correct_daily_reports(published, new, 1).selectExpr("day", "old_active_users", "new_active_users").collect()}
     assert changes == {(day(2), 2, 2), (day(3), 3, None), (day(4), None, 4)}
     assert normalized(published.rows().collect()) == normalized(new.collect())
+    assert pipelines.correct_daily_reports(published, new, 1).count() == 3  # the same version again
+    assert normalized(published.rows().collect()) == normalized(new.collect())
     assert pipelines.correct_daily_reports(published, new, 2).count() == 0
     assert spark.read.parquet(f"{scratch}/reports/rows/version=2").count() == 0
 
@@ -59,3 +61,21 @@ def test_corrections_after_a_merge_lead_from_old_to_new_reports(spark, folder, s
     got = {r.day: tuple(tuple(r[f"{side}_{v}"] for v in values) for side in ("old", "new")) for r in changes.collect()}
     none = (None,) * len(values)
     assert got == {d: (old.get(d, none), new.get(d, none)) for d in {*old, *new} if old.get(d) != new.get(d)} and got
+
+
+def test_a_day_with_matches_but_no_session_has_its_report(spark, scratch):
+    """Made-up log: one session on the first day, one match on the second."""
+    day, data = 1760000000, lambda **k: tuple(k.get(f.name) for f in EVENT_DATA.fields)
+    match = dict(match_id="m", home_user_id="h", away_user_id="a")
+    events = [
+        (1, "session_ping", day, None, data(user_id="h")),
+        (2, "match", day + 86400, None, data(**match)),
+        (3, "match", day + 86700, None, data(**match, home_goals_scored=1, away_goals_scored=0)),
+    ]
+    spark.createDataFrame(events, RAW_EVENT).write.parquet(f"{scratch}/game_events.parquet")
+    for name, schema in (("timezones", "country string, timezone string"), ("event_lines", "line string")):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    second = dt.date(2025, 10, 10)
+    assert [tuple(r) for r in jobs.daily_game_reports(spark, scratch).collect()] == [(second, 0, 0, 0.0, ["h"])]
+    assert [tuple(r) for r in jobs.game_report_day(spark, scratch, day=second).collect()] == [(0, 0, 0.0, ["h"])]
+    assert {(r.report, r.days) for r in jobs.publish_daily_reports(spark, scratch).collect()} == {("game", 1), ("user", 2)}
