@@ -203,12 +203,13 @@ def curate_event_lines_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_event_lines_into_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the cleaned log, upsert the delivery into it by event id and
-    return the merged log."""
+    """Store the cleaned log and the three curated datasets, upsert the delivery
+    into them by event id and return the merged log."""
     t = Tables(spark, base_dir)
-    log = EventLog(spark, f"{sources.scratch_folder(spark, 'event_log')}/log")
+    root = sources.scratch_folder(spark, "event_log")
+    log, curated = EventLog(spark, f"{root}/log"), pipelines.CuratedTables(spark, f"{root}/curated")
     for version, delivery in enumerate((t.events(), sources.parse_event_lines(t.lines()))):
-        log.merge(delivery, version)
+        curated.refresh(log.merge(delivery, version), version)
     return log.rows()
 
 
@@ -217,11 +218,11 @@ def refresh_session_stats_after_merge(spark: SparkSession, base_dir: str) -> Dat
     fact for touched users only, and return the refreshed fact."""
     t = Tables(spark, base_dir)
     root = sources.scratch_folder(spark, "refresh")
-    log = EventLog(spark, f"{root}/log")
+    log = EventLog(spark, f"{root}/log", also=("players",))
     stats = pipelines.SessionStatsTable(spark, f"{root}/user_session_stats", t.timezones())
     for version, delivery in enumerate((t.events(), sources.parse_event_lines(t.lines()))):
         changes = log.merge(delivery, version)
-        stats.refresh(log.rows(), changes, version)
+        stats.refresh(log.players_of(changes), changes, version)
     return stats.rows()
 
 
@@ -522,12 +523,12 @@ def correct_daily_reports_after_merge(spark: SparkSession, base_dir: str) -> Dat
     the days it changes; returns those days with old and new values."""
     t = Tables(spark, base_dir)
     root = sources.scratch_folder(spark, "corrections")
-    log = EventLog(spark, f"{root}/log")
+    log = EventLog(spark, f"{root}/log", also=("players",))
     stats = pipelines.SessionStatsTable(spark, f"{root}/user_session_stats", t.timezones())
     published = None
     for version, delivery in enumerate((t.events(), sources.parse_event_lines(t.lines()))):
         merged = log.merge(delivery, version)
-        stats.refresh(log.rows(), merged, version)
+        stats.refresh(log.players_of(merged), merged, version)
         daily = reports.daily_game_reports(stats.rows(), matches.match_sides(curation.curate_matches(log.rows())))
         published = published or VersionedTable(spark, f"{root}/daily_game_reports", daily.schema, "day")
         changes = pipelines.correct_daily_reports(published, daily, version)

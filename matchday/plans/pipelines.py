@@ -153,6 +153,25 @@ def touched_users(changes: DataFrame) -> DataFrame:
     return events.select(group_key(F.col("event_data.user_id")).alias("_g")).distinct()
 
 
+class CuratedTables:
+    """The three stored curated datasets, kept up to date event by event."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        schema = lambda kind: CURATORS[kind](spark.createDataFrame([], EVENT)).schema
+        self.tables = {kind: VersionedTable(spark, f"{root.rstrip('/')}/{kind}", schema(kind), "event_id") for kind in EVENT_KINDS}
+
+    def refresh(self, changes: DataFrame, version: int) -> None:
+        """Puts the new copies of :meth:`EventLog.merge`'s changes in place of the ones they replaced."""
+        for kind, table in self.tables.items():
+            touched = changes.where((F.col("event_type") == kind) | (F.col("replaced.event_type") == kind))
+            table.replace(touched, CURATORS[kind](touched.select(*EVENT_COLUMNS)), version)
+
+    def row_counts(self) -> DataFrame:
+        """(``dataset``, ``rows``), those without rows included."""
+        counts = [t.rows().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("dataset"), "rows") for kind, t in self.tables.items()]
+        return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 class SessionStatsTable(VersionedTable):
     """The stored session fact, kept up to date user by user."""
 
@@ -166,7 +185,7 @@ class SessionStatsTable(VersionedTable):
 
     def refresh(self, log: DataFrame, changes: DataFrame, version: int) -> None:
         """Recomputes the rows of the users that ``changes`` touched over their
-        whole history in ``log``; all other rows stay where they are."""
+        whole history in ``log``, which needs to hold these users only; all other rows stay where they are."""
         users = touched_users(changes)
         events = log.where(F.col("event_type").isin(*_PLAY_KINDS)).withColumn("_g", group_key(F.col("event_data.user_id")))
         self.replace(users, self._built(events.join(users, "_g", "left_semi").drop("_g")), version)

@@ -45,7 +45,7 @@ def _run(spark: SparkSession, base_dir: str, **stores) -> TelemetryStream:
 
 def stream_curate_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curate the log as a stream into the three datasets; returns rows per dataset."""
-    return _run(spark, base_dir).curated_counts()
+    return _run(spark, base_dir, datasets=True).curated_counts()
 
 
 def stream_user_session_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,8 +59,8 @@ def stream_sessionize_pings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Maintain sessions on the stream; returns daily active users and sessions."""
-    return _run(spark, base_dir, sessions=True).daily_activity()
+    """Maintain sessions and one row per day on the stream; returns daily active users and sessions."""
+    return _run(spark, base_dir, sessions=True, days=True).daily_activity()
 
 
 def stream_pair_matches(spark: SparkSession, base_dir: str) -> DataFrame:

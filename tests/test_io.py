@@ -2,6 +2,7 @@
 JDBC round trips, upserts and restarts, each in a fresh folder."""
 
 import os
+import re
 import uuid
 
 import pytest
@@ -150,6 +151,20 @@ def test_a_small_change_writes_touched_users_only(spark, scratch, tables):
     assert stats.rows().count() == tables.stats().count() + written.count() - tables.stats().where(F.col("user_id") == user).count()
 
 
+def test_a_small_delivery_reads_its_own_folders_only(spark, scratch, tables):
+    log = EventLog(spark, os.path.join(scratch, "log"), also=("players",))
+    log.merge(tables.events(), 0)
+    one = tables.events().where("event_type = 'session_ping' and event_data.user_id is not null").limit(1)
+    changes = log.merge(one.withColumn("event_id", F.lit(-7).cast("long")), 1)
+    events = log.players_of(changes)
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"PartitionFilters: \[[^]]*part#\d+ = \d+", plan)) == 1
+    assert {log_file.split("/version=")[0].rsplit("/", 1)[1] for log_file in events.inputFiles()} == {"players"}
+    user = changes.first().event_data.user_id
+    own = lambda df: df.where(F.col("event_data.user_id") == user).where("event_type != 'match'")
+    assert normalized(own(events).collect()) == normalized(own(log.rows()).collect())
+
+
 def test_partitioned_writes_do_not_scatter_files(spark, scratch):
     rows = spark.range(0, 2000, 1, 40).select("id", (F.col("id") % 3).alias("part"))
     path = os.path.join(scratch, "parts")

@@ -37,7 +37,7 @@ def stream_result(spark, data_root, tmp_path_factory):
     source = str(tmp_path_factory.mktemp("source"))
     root = str(tmp_path_factory.mktemp("state"))
     files = _arrival_files(t.events(), staged, 4)
-    stores = dict(facts=True, sessions=True, matches=True, max_files_per_trigger=1)
+    stores = dict(datasets=True, facts=True, sessions=True, days=True, matches=True, max_files_per_trigger=1)
     for f in files[:2]:
         os.link(f, os.path.join(source, os.path.basename(f)))
     run_telemetry_stream(spark, source, root, t.timezones(), **stores)
@@ -49,7 +49,7 @@ def stream_result(spark, data_root, tmp_path_factory):
 
 def test_batches_were_separate(stream_result):
     _, _, root = stream_result
-    assert {f for f in os.listdir(os.path.join(root, "log")) if f[0] == "v"} == {f"version={i}" for i in range(4)}
+    assert {f for f in os.listdir(os.path.join(root, "log", "ids")) if f[0] == "v"} == {f"version={i}" for i in range(4)}
 
 
 def test_curated_datasets(stream_result):
@@ -128,6 +128,24 @@ def test_resent_events_keep_finished_pairs(spark, data_root, tmp_path):
     assert lengths == [[300], [300], [300], [360]]
 
 
+def test_a_batch_reads_nearby_matches_only(spark, tmp_path):
+    """Made-up matches on four days; the last batch completes one and changes another's start."""
+    event = lambda i, at, match, goals: (i, "match", at, None, (None, None, None, None, match, "h", "a", goals, goals))
+    day = 1760000000
+    first = [event(2 * d, day + d * 864000, f"m{d}", None) for d in range(4)] + [event(7, day + 3 * 864000 + 60, "m3", 2)]
+    sink = TelemetryStream(spark, str(tmp_path), matches=True, max_pair_gap_seconds=600)
+    sink(spark.createDataFrame(first, RAW_EVENT), 0)
+    late = spark.createDataFrame([event(5, day + 2 * 864000 + 300, "m2", 1), event(6, day + 3 * 864000 - 60, "m3", None)], RAW_EVENT)
+    for _ in range(2):  # the second time as after a stopped run
+        sink(late, 1)
+        assert sorted((r.match_id, r.match_duration) for r in sink.pairs().collect()) == [("m2", 300), ("m3", 120)]
+        assert spark.read.parquet(str(tmp_path / "matches/pairs/version=1")).count() == 2
+    changes = sink.log.merge(late, 1)
+    near = sink.log.matches_near(changes, 600)
+    assert {r.event_id for r in near.collect()} == {4, 5, 6, 7}
+    assert "PartitionFilters: [part" in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bounded_pairs(spark, data_root, tmp_path):
     t = jobs.Tables(spark, os.path.join(data_root, "sf0.001"))
     source = str(tmp_path / "src")
