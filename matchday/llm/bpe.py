@@ -8,7 +8,8 @@ So each prefix needs only that last token, and words that begin alike share it.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from struct import pack
@@ -25,6 +26,8 @@ from matchday.llm.words import small_batches
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 60
 TRIE_NODES, KNOWN_WORDS, KNOWN_PAIRS = 400_000, 300_000, 300_000
+# The prefixes of longer words (in bytes) are not kept.
+LONG_WORD = 1000
 
 
 def token_bytes(spec: dict) -> dict[int, bytes]:
@@ -106,38 +109,51 @@ class PrefixTrie:
         self.merges, self.child, self.last, self.before = merges, {}, [0], [0]
 
     def encode(self, word: bytes) -> tuple[int, ...]:
-        child, path = self.child, [0]
+        if len(word) > LONG_WORD:
+            return self._encode_long(word)
+        child, path, ends = self.child, [0], [0]
         for end, byte in enumerate(word, 1):
             node = child.get(key := path[-1] << 8 | byte)
             if node is None:
                 node = child[key] = len(self.last)
-                token, before = self._last_token(word[:end], path)
+                token, start = self._last_token(word, end, ends)
                 self.last.append(token)
-                self.before.append(before)
+                self.before.append(path[start])
             path.append(node)
+            ends.append(self.last[node])
         tokens, node = [], path[-1]
         while node:
             tokens.append(self.last[node])
             node = self.before[node]
         return tuple(reversed(tokens))
 
-    def _last_token(self, prefix: bytes, path: list[int]) -> tuple[int, int]:
-        m, last = self.merges, self.last
+    def _encode_long(self, word: bytes) -> tuple[int, ...]:
+        ends = array("i", [0])
+        for end in range(1, len(word) + 1):
+            ends.append(self._last_token(word, end, ends)[0])
+        tokens, end = [], len(word)
+        while end:
+            tokens.append(ends[end])
+            end -= len(self.merges.bytes_of[ends[end]])
+        return tuple(reversed(tokens))
+
+    def _last_token(self, word: bytes, end: int, ends: Sequence[int]) -> tuple[int, int]:
+        """The last token of the first ``end`` bytes and where it starts; ``ends`` has the last tokens of all shorter prefixes."""
+        m = self.merges
         token_of, known = m.id_of.get, m.known.get
-        for start in range(len(prefix) - 1, max(-1, len(prefix) - m.longest - 1), -1):
-            if (token := token_of(prefix[start:])) is None:
+        for start in range(end - 1, max(-1, end - m.longest - 1), -1):
+            if (token := token_of(word[start:end])) is None:
                 continue
-            before = path[start]
-            if not before:
+            if not start:
                 if m.whole[token]:
-                    return token, before
+                    return token, start
                 continue
-            pair = last[before], token
+            pair = ends[start], token
             if (apart := known(pair)) is None:
                 apart = m.apart(*pair)
             if apart:
-                return token, before
-        raise ValueError(f"the vocabulary has no token for the byte {prefix[-1]}")
+                return token, start
+        raise ValueError(f"the vocabulary has no token for the byte {word[end - 1]}")
 
 
 class Encoder(dict):

@@ -13,27 +13,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchday.llm.bpe import WORD, token_bytes
 from matchday.llm.staging import staged
 from matchday.llm.words import small_batches
 
-RANK_SLICES = 64
+RANK_SLICES, SLICE_ROWS = 64, 1_000_000
+LONG_RUN = 10_000
+
+
+class Tokenizer:
+    """A byte-level BPE from a tokenizer file (JSON), as a fast encoder.
+
+    The split pattern tracks back over white space, which fails on very long
+    runs. So these are encoded by themselves, cut where the pattern would cut them.
+    """
+
+    def __init__(self, path: str):
+        import regex
+        import tiktoken
+
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {token: i for i, token in token_bytes(spec).items() if i not in special.values()}
+        self.special = frozenset(special)
+        self.text = tiktoken.Encoding("text", pat_str=WORD, mergeable_ranks=ranks, special_tokens=special)
+        self.run = tiktoken.Encoding("run", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.runs = regex.compile(r"\s{%d,}" % LONG_RUN)
+
+    def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in self.runs.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(self.special), end):
+                end -= 1  # the last blank goes with the word after it
+            ids += self.text.encode(text[at : run.start()], allowed_special=self.special)
+            ids += self.run.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self.text.encode(text[at:], allowed_special=self.special)
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str):
-    """A byte-level BPE from a tokenizer file (JSON), as a fast encoder, and
-    the strings that are special tokens."""
-    import tiktoken
-
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    # Printable bytes stand for themselves in the file; the others for 256, 257, ...
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    split = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    return tiktoken.Encoding("byte-bpe", pat_str=split, mergeable_ranks=ranks, special_tokens=special), frozenset(special)
+def load_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer(path)
 
 
 def token_pieces(
@@ -52,11 +74,11 @@ def token_pieces(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, special = load_tokenizer(tokenizer)
+        bpe = load_tokenizer(tokenizer)
         for batch in small_batches(batches):
             rows = []
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.array([*bpe.encode(text or "", allowed_special=special), end_id], dtype="<u4")
+                ids = np.array([*bpe.encode(text or ""), end_id], dtype="<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 rows += [(doc, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
             types = [batch.schema.field("id").type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
@@ -143,15 +165,18 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = 1024, length_col: s
     ``capacity`` numbers, and has a few rows for each length. Each piece then finds its place
     by its length and its rank among the pieces of that length. Ranks are
     counted within slices of each length, so pieces that all have one length
-    are spread over many tasks. ``keys`` identify a piece.
+    are spread over many tasks. Pieces of full length have a sequence to themselves, with
+    a negative number, and stay where they are. ``keys`` identify a piece.
 
     Lengths must be between 1 and ``capacity``. No rows give no rows. Columns
     named ``sequence_id`` or ``offset`` are replaced.
     """
     spark = pieces.sparkSession
     pieces = staged(pieces.drop("sequence_id", "offset"), "pieces")
-    length, piece_slice = F.col(length_col), F.pmod(F.xxhash64(*keys), F.lit(RANK_SLICES))
+    length = F.col(length_col)
     counts = {r[0]: r[1] for r in pieces.groupBy(length_col).count().collect()}
+    counts.pop(capacity, None)
+    piece_slice = F.pmod(F.xxhash64(*keys), F.lit(max([RANK_SLICES, *(n // SLICE_ROWS for n in counts.values())])))
     places, sequence, seen = [], 0, Counter()
     for lengths, times in pack_lengths(counts, capacity):
         at = 0
@@ -162,7 +187,7 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = 1024, length_col: s
         sequence += times
     plan = spark.createDataFrame(places, "_length long, _from long, _to long, _shift long, offset long")
 
-    rows = pieces.withColumns({"_slice": piece_slice, "_length": length.cast("long")})
+    rows = pieces.where(length != capacity).withColumns({"_slice": piece_slice, "_length": length.cast("long")})
     before = Window.partitionBy("_length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (
         rows.groupBy("_length", "_slice")
@@ -172,7 +197,8 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = 1024, length_col: s
     in_slice = F.row_number().over(Window.partitionBy("_length", "_slice").orderBy(*keys))
     ranked = rows.withColumn("_rank", in_slice - 1).join(slices, ["_length", "_slice"])
     ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before"))
-    return (
+    full = pieces.where(length == capacity).withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    return full.unionByName(
         ranked.join(F.broadcast(plan), "_length")
         .where((F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
         .select(*pieces.columns, (F.col("_rank") + F.col("_shift")).alias("sequence_id"), "offset")

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchday.llm.bpe import Encoder, decode_ids, encode_texts
-from matchday.llm.packing import pack, pack_lengths, token_pieces
+from matchday.llm.packing import load_tokenizer, pack, pack_lengths, token_pieces
+from matchday.llm.queries import encoded_documents, packed_documents
 
 DOCS = "doc_id long, text string"
 
@@ -40,6 +42,35 @@ def test_ids_and_decoded_texts(spark, path, texts):
     assert {r.doc_id: r.decoded for r in got} == {i: public.decode(w, skip_special_tokens=False) for i, w in want.items()}
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000 + "x y", "a\n" + "\n" * 2_000_000, "b" * 2_000_000, " " * 20_000 + "<|endoftext|>" + "\t" * 20_000 + "\nz"], ids=["blanks", "breaks", "letters", "special"])
+def test_very_long_words(path, text):
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert Encoder(path).encode(text).tolist() == want
+    assert load_tokenizer(path).encode(text) == want
+
+
+def test_digests_of_documents(spark, path, texts, tmp_path):
+    """The reports on ids and on packed pieces, with digests of what the tokenizers library gives."""
+    public = Tokenizer.from_file(path)
+    spark.createDataFrame(list(enumerate(texts)), DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    ids = {i: public.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
+    digest = lambda data: sha256(data.encode()).hexdigest()
+    want = {(i, len(w), digest(",".join(map(str, w))), digest(public.decode(w, skip_special_tokens=False))) for i, w in ids.items()}
+    assert {tuple(r) for r in encoded_documents(spark, str(tmp_path)).collect()} == want
+    want = set()
+    for i, w in ids.items():
+        own = [*w, 2]
+        cuts = [0, *range(len(own) % 1024 or 1024, len(own) + 1, 1024)]
+        want |= {(i, k, a, b - a, zlib.crc32(np.array(own[a:b], "<u4").tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))}
+    rows = packed_documents(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows} == want and len(rows) == len(want)
+    filled = {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    assert max(filled.values()) <= 1024
+
+
 def test_bounded_memory_gives_the_same_ids(path, texts, monkeypatch):
     from matchday.llm import bpe
 
