@@ -282,6 +282,15 @@ def read_stats_from_database(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def user_report_from_database(spark: SparkSession, base_dir: str, as_of: dt.date = SEASON_LAST_DAY + dt.timedelta(1)) -> DataFrame:
+    """Publish both facts to the database, then report on every user from its two tables alone."""
+    t = Tables(spark, base_dir)
+    url, props = _jdbc_settings(spark)
+    pipelines.publish_stats_to_database(t.stats(stage=False), t.match_stats(stage=False), url, props)
+    stats, match_stats = pipelines.read_stats_from_database(spark, url, props)
+    return reports.user_report(stats, matches.match_sides_from_stats(match_stats), as_of=as_of)
+
+
 # Sessions and matches -------------------------------------------------------
 
 

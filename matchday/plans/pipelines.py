@@ -21,9 +21,9 @@ from matchday.operators.curation import CURATORS, TIME_COLUMN, curate_registrati
 from matchday.operators.matches import build_match_stats
 from matchday.operators.sessions import build_user_session_stats
 from matchday.plans.reports import daily_game_reports, daily_user_reports
-from matchday.schemas import EVENT, EVENT_KINDS, REGISTRATION, SESSION_PING, SESSION_STATS_COLUMNS
+from matchday.schemas import EVENT, EVENT_KINDS, MATCH_STATS_COLUMNS, REGISTRATION, SESSION_PING, SESSION_STATS_COLUMNS
 from matchday.sources.datasets import dataset_complete, scratch_folder, write_dataset
-from matchday.sources.jdbc import table_row_count, write_table
+from matchday.sources.jdbc import read_table_parallel, table_row_count, write_table
 from matchday.sources.versioned import VersionedTable, touched_events
 
 EVENT_COLUMNS = ["event_id", "event_type", "event_timestamp", "event_data"]
@@ -223,3 +223,14 @@ def publish_stats_to_database(
         write_table(df, url, name, properties, mode="overwrite")
         counts.append((name, table_row_count(spark, url, name, properties)))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def read_stats_from_database(
+    spark: SparkSession, url: str, properties: dict[str, str], num_partitions: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """Both facts as :func:`publish_stats_to_database` stored them, each read in parallel ranges."""
+    stats = read_table_parallel(spark, url, "user_session_stats", "event_id", properties, num_partitions)
+    types = {"registration_local_datetime": "timestamp_ntz", "is_new_session": "boolean"}
+    stats = stats.withColumns({c: F.col(c).cast(t) for c, t in types.items()}).select(*SESSION_STATS_COLUMNS)
+    matches = read_table_parallel(spark, url, "match_stats", "start_time", properties, num_partitions)
+    return stats, matches.select(*MATCH_STATS_COLUMNS)

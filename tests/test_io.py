@@ -1,6 +1,7 @@
 """Sources and sinks: JSON lines, Parquet save modes, partitioned facts,
 JDBC round trips, upserts and restarts, each in a fresh folder."""
 
+import datetime as dt
 import os
 import re
 import uuid
@@ -122,6 +123,28 @@ def test_jdbc_round_trip(spark, tables):
     assert normalized(back.select(*MATCH_STATS_COLUMNS).collect()) == normalized(facts.collect())
 
 
+def test_ranges_hold_similar_numbers_of_rows(spark):
+    """Made-up times: nine tenths on one day of a year, some twice, some null."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    at = F.when(F.col("id") % 10 > 0, F.lit(1760000000) + F.col("id") * 7).otherwise(F.lit(1740000000) + F.col("id") * 30000)
+    rows = spark.range(1000).select("id", F.timestamp_seconds(F.when(F.col("id") < 990, at)).alias("at"))
+    write_table(rows.unionByName(rows.limit(20)), url, "times", props)
+    back = read_table_parallel(spark, url, "times", "at", props, num_partitions=5)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and sum(sizes) == 1020 and max(sizes) < 250
+    assert normalized(back.collect()) == normalized(rows.unionByName(rows.limit(20)).collect())
+    write_table(rows.limit(0), url, "times", props)
+    assert read_table_parallel(spark, url, "times", "at", props).count() == 0
+
+
+def test_report_from_the_database_alone(spark, data_root):
+    folder, as_of = os.path.join(data_root, "odd"), dt.date(2025, 11, 3)
+    got = jobs.user_report_from_database(spark, folder)
+    assert not got.inputFiles()
+    assert normalized(got.collect()) == normalized(jobs.user_report_all_time(spark, folder, as_of=as_of).collect())
+
+
 def test_upsert_is_idempotent_and_equals_clean_union(spark, scratch, tables):
     log = EventLog(spark, os.path.join(scratch, "log"))
     delivery = parse_event_lines(tables.lines())
