@@ -42,29 +42,40 @@ def first_of_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
     return rows.join(firsts.select(f"first.{ROW}"), ROW, "left_semi")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on ``labels``, does not reject,
-    with a ``row_id``; a column of that name is replaced."""
+    with a ``row_id``; a column of that name is replaced. Null texts count as empty, repeated rows are scored alike."""
     labels = table(spark, sf_dir, "labels").where(fold("doc_id", 3) != 1)
-    scored = quality.score_quality(docs, labels)
-    return scored.where(F.col("score") >= GOOD).select(*docs.columns).withColumn(ROW, F.monotonically_increasing_id())
+    own = free_name(docs, "score")
+    scored = quality.score_quality(docs.withColumnRenamed("score", own), labels).where(F.col("score") >= GOOD)
+    kept = scored.drop("score").withColumnRenamed(own, "score") if own != "score" else scored
+    return kept.select(*docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts; null and empty texts are equal."""
     rows = numbered(docs)
     return first_of_each(rows, exact_dedup.exact_groups(rows, id_col=ROW), "keep_id").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates (five-word shingles, similarity 0.8)."""
+    """One document of each group of near-duplicates (five-word shingles, similarity 0.8). Texts without words all stay."""
     rows = numbered(docs)
     return first_of_each(rows, near_dedup.near_duplicates(rows, id_col=ROW), "component_id").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 20 words or more that appeared before."""
-    left = substring_dedup.remove_repeated_passages(numbered(docs).withColumn("place", place()), id_col="place")
+    """All documents, without passages of 20 words or more that appeared before. A null
+    text stays as it is, a text of nothing else becomes empty."""
+    order = free_name(docs, "place")
+    left = substring_dedup.remove_repeated_passages(numbered(docs).withColumn(order, place()), id_col=order)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)
