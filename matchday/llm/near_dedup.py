@@ -174,7 +174,7 @@ def near_duplicates(
     A-Z count as a-z, and words are runs of characters other than ASCII white space. A
     document's set holds its different runs of ``shingle_words`` words, or its
     whole sequence if it has fewer. Two documents are linked if their sets'
-    intersection is ``percent`` of their union or more. ``component_id`` is the
+    intersection is ``percent`` of their union or more, at least 80. ``component_id`` is the
     smallest id that links lead to, and the document with that id is ``kept``.
 
     Documents with equal sets are represented by one. The others meet in the buckets of
@@ -188,6 +188,8 @@ def near_duplicates(
     integers. Rows that share an id are one document to all others. No rows
     give no rows. Other columns are not read.
     """
+    if percent < 80:
+        raise ValueError(f"the bands would miss links at {percent} percent; 80 or more are found")
     rows = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -87,20 +87,18 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence notices in each document; the base columns are about the three basic phrases."""
+    """The licence notices in each document; the base columns are about the basic phrases."""
     found = licenses.scan_licences(table(spark, folder, "documents"))
-    base = F.filter("places", lambda p: p["label"].isin([n.label for n in licenses.BASE_NOTICES]))
-    found = found.withColumn("base", base)
-    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.col(f"{places}.label"))), ",")
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places)), ",")
     return found.select(
         "doc_id",
         "n_words",
-        F.size("base").cast("long").alias("n_base"),
-        F.array_min("base.start").alias("first_word"),
-        F.array_max("base.start").alias("last_word"),
-        labels("base").alias("base_labels"),
-        labels("places").alias("labels"),
-        F.coalesce(F.array_max("places.score"), F.lit(0.0)).alias("score"),
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        labels(F.col("phrases.label")).alias("base_labels"),
+        labels(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max(F.concat("phrases.score", "notices.score")), F.lit(0.0)).alias("score"),
     )
 
 

@@ -8,29 +8,59 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchday.llm.language import identify_languages
-from matchday.llm.licenses import BASE_NOTICES, NOTICES, scan_licences
+from matchday.llm.licenses import NOTICES, PHRASES, scan_licences
+from matchday.llm.queries import licence_labels
 from matchday.llm.quality import score_quality
 from matchday.llm.topk import nearest, tile_scores
 
 DOCS = "doc_id long, text string"
 
 
-def test_licence_places(spark):
+def licence_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def test_phrase_places(spark, tmp_path):
     texts = [
         None, "", "!", "CC BY", "cc-by cc by", "All Rights\nReserved. all rights reservedx", "xall rights reserved",
         "GNU General Public License, version 3", "general public", "license general public license", "Released under the MIT License.",
-        "ALL RIGHTS RESERVED " * 300, "écc by ccKby, K cc,by", "Licensed under CC BY-NC 4.0.",
+        "ALL RIGHTS RESERVED " * 300, "écc by ccKby, K cc,by", "Licensed under CC BY-NC 4.0.",
     ]
-    got = {r.doc_id: r for r in scan_licences(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
-    assert len(got) == len(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    docs.withColumns({"words": F.lit(1), "hits": F.lit(2)}).write.parquet(f"{tmp_path}/documents.parquet")
+    scanned = {r.doc_id: r for r in scan_licences(docs).collect()}
+    labelled = {r.doc_id: r for r in licence_labels(spark, str(tmp_path)).collect()}
+    assert len(scanned) == len(labelled) == len(texts)
     for i, t in enumerate(texts):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        want = {(n.label, k) for n in NOTICES for k in range(len(words)) if words[k : k + len(n.key.split())] == n.key.split()}
-        assert got[i].n_words == len(words)
-        assert {(p.label, p.start) for p in got[i].places} == want and len(got[i].places) == len(want)
-        assert all(0 < p.score <= 1 for p in got[i].places)
-    assert max(p.score for p in got[10].places if p.label == "mit") == 1
-    assert scan_licences(spark.createDataFrame([], DOCS), BASE_NOTICES).count() == 0
+        words = licence_words(t)
+        want = sorted((k, label) for phrase, label in PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split())
+        assert sorted((p.start, p.label) for p in scanned[i].phrases) == want and not scanned[i].notices
+        labels = ",".join(sorted({label for _, label in want}))
+        ends = (want[0][0], want[-1][0]) if want else (None, None)
+        assert tuple(labelled[i]) == (i, len(words), len(want), *ends, labels, labels, float(bool(want)))
+    assert scan_licences(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_notices_are_found_with_small_edits_only(spark):
+    """Every notice as it is, with a word added, replaced and left out, twice, in a long text, and only named."""
+    rng = random.Random(2)
+    other = lambda n: " ".join(rng.choice(["terms", "of", "the", "software", "license", "use", "public", "free"]) for _ in range(n))
+    texts, want = [], []
+    for notice in NOTICES:
+        words, key = notice.wording.split(), notice.wording[: notice.wording.index(notice.key)].count(" ")
+        after = key + len(notice.key.split())
+        edits = [words, [*words[:after], "very", *words[after:]], [*words[:after], "x", *words[after + 1 :]], [*words[:after], *words[after + 1 :]]]
+        for edited in edits:
+            texts.append(f"{other(50)} {' '.join(edited).upper()}. {other(40)}")
+            want.append([(notice.label, 50)])
+        texts.append(f"{notice.wording} {other(5000)}\n{notice.wording}")
+        want.append([(notice.label, 0), (notice.label, len(words) + 5000)])
+        texts += [f"See the {notice.label} license. {notice.key}", " ".join(sorted(words)), " ".join(words).replace(notice.key, "")]
+        want += [[], [], []]
+    got = {r.doc_id: sorted((p.label, p.start) for p in r.notices) for r in scan_licences(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    for i, places in enumerate(want):
+        assert [label for label, _ in got[i]] == [label for label, _ in places], texts[i]
+        assert all(abs(a - b) <= 1 for (_, a), (_, b) in zip(got[i], places, strict=True))
 
 
 @pytest.fixture(scope="module")
