@@ -129,8 +129,7 @@ def scan_licences(
 ) -> DataFrame:
     """(``id_col``, ``n_words``, ``phrases``, ``notices``) for each document: arrays of
     (``label``, ``start``, ``score``) with every place where a phrase stands and every
-    notice; ``start`` counts words from 0, for a notice with words added or left out to within
-    their number. The score of a notice is the share of its
+    notice; ``start`` counts words from 0, for a notice back from its key phrase. The score of a notice is the share of its
     different words found there, that of a phrase is 1.
 
     A null text counts as empty; texts without words have empty arrays. Repeated rows each give
@@ -207,18 +206,19 @@ def _verified(notices: tuple[Notice, ...]) -> Column:
         follows = (i > 0) & (before["notice"] == s["notice"]) & (s["start"] - before["start"] <= DRIFT)
         return ~F.coalesce(follows, F.lit(False))
 
-    def has_key(s: Column) -> Column:
-        at = s["start"] + _chosen([F.lit(n - DRIFT) for n in lead], s["notice"])
-        length = _chosen([F.lit(len(n.key.split()) + 3 * DRIFT) for n in notices], s["notice"])
-        near = F.slice("words", F.greatest(at, F.lit(0)) + 1, F.greatest(length + F.least(at, F.lit(0)), F.lit(0)))
-        text = F.concat(F.lit(" "), F.array_join(near, " "), F.lit(" "))
-        return F.contains(text, _chosen([F.lit(f" {n.key} ") for n in notices], s["notice"]))
+    def with_key(s: Column) -> Column:
+        """The notice, and where its key phrase stands near the place that the words agree on."""
+        key, size = (_chosen(x, s["notice"]) for x in ([_words(n.key) for n in notices], [F.lit(len(n.key.split())) for n in notices]))
+        tried = F.transform(F.sequence(F.lit(-2 * DRIFT), F.lit(2 * DRIFT)), lambda d: s["start"] + _chosen([F.lit(n) for n in lead], s["notice"]) + d)
+        found = F.filter(tried, lambda k: (k >= 0) & (F.slice("words", F.greatest(k, F.lit(0)) + 1, size) == key))
+        return F.struct(s["notice"].alias("notice"), F.get(found, F.lit(0)).alias("key_at"))
 
     def place(s: Column) -> Column:
-        start = F.greatest(s["start"], F.lit(0))
+        start = F.greatest(s["key_at"] - _chosen([F.lit(n) for n in lead], s["notice"]), F.lit(0))
         near = F.slice("words", start + 1, _chosen([F.lit(len(w) + DRIFT) for w in wordings], s["notice"]))
         own = _chosen([F.array(*map(F.lit, sorted(set(w)))) for w in wordings], s["notice"])
         label = _chosen([F.lit(n.label) for n in notices], s["notice"])
         return F.struct(label.alias("label"), start.cast("long").alias("start"), (F.size(F.array_intersect(own, near)) / F.size(own)).alias("score"))
 
-    return F.filter(F.transform(F.filter(F.filter("agreed", first), has_key), place), lambda p: p["score"] >= LEAST).cast(PLACES)
+    keyed = F.filter(F.transform(F.filter("agreed", first), with_key), lambda s: s["key_at"].isNotNull())
+    return F.filter(F.transform(keyed, place), lambda p: p["score"] >= LEAST).cast(PLACES)
