@@ -495,6 +495,12 @@ def new_player_funnel(spark: SparkSession, base_dir: str, opened: dt.date = SEAS
     return players.new_player_funnel(t.registrations(), sessions.sessionize_pings(t.pings()), t.match_stats(stage=False), opened)
 
 
+def match_share_of_play_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each player's time in the game goes into matches."""
+    t = Tables(spark, base_dir)
+    return players.match_share_of_play_time(sessions.session_table(sessions.sessionize_pings(t.pings())), t.match_stats())
+
+
 def predict_returning_players(
     spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2025, 10, 27, tzinfo=dt.timezone.utc)
 ) -> DataFrame:

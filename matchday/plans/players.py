@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchday.functions import seconds_between
+from matchday.functions import percent_of, seconds_between
 from matchday.operators.matches import match_starts
 
 HOUR = 3600
@@ -120,3 +120,31 @@ def returning_players(
     return habits.where(F.col("cutoff") == F.lit(cutoff)).join(learned, alike, "left").select(
         "user_id", "returned", chance.alias("return_probability")
     )
+
+
+def match_share_of_play_time(session_table: DataFrame, match_stats: DataFrame) -> DataFrame:
+    """Per player: seconds in the game, in a match and in both, and the share of the time in
+    the game that goes into matches, in percent.
+
+    A second counts once, also where matches overlap or repeat; a match that ends before it
+    starts has no seconds. The begins and ends of a player's sessions and matches are put in
+    order, never the pings; between two of them nothing changes.
+    """
+    change = lambda at, session, match: F.struct(F.unix_seconds(at).alias("at"), F.lit(session).alias("session"), F.lit(match).alias("match"))
+    user = lambda name, begin, end: F.struct(F.col(name).alias("user_id"), F.array(begin, end).alias("changes"))
+    sessions = session_table.select("user_id", F.inline(F.array(change("session_start", 1, 0), change("session_end", -1, 0))))
+    lasts = F.greatest("start_time", "end_time")
+    sides = [user(f"{side}_user_id", change("start_time", 0, 1), change(lasts, 0, -1)) for side in ("home", "away")]
+    matches = match_stats.select(F.inline(F.array(*sides))).select("user_id", F.inline("changes"))
+    changes = sessions.unionByName(matches).where(F.col("user_id").isNotNull())
+    changes = changes.groupBy("user_id", "at").agg(F.sum("session").alias("session"), F.sum("match").alias("match"))
+
+    order = Window.partitionBy("user_id").orderBy("at")
+    running = lambda c: F.sum(c).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) > 0
+    spans = changes.select("user_id", (F.lead("at").over(order) - F.col("at")).alias("seconds"), running("session").alias("session"), running("match").alias("match"))
+    total = lambda when: F.coalesce(F.sum(F.when(when, F.col("seconds"))), F.lit(0)).cast("long")
+    session, match = F.col("session"), F.col("match")
+    totals = spans.groupBy("user_id").agg(
+        total(session).alias("session_seconds"), total(match).alias("match_seconds"), total(session & match).alias("match_seconds_in_sessions")
+    )
+    return totals.withColumn("match_share", percent_of("match_seconds_in_sessions", "session_seconds"))

@@ -72,3 +72,20 @@ def test_returning_players_without_earlier_weeks(spark):
     starts = spark.createDataFrame([("a", at(26, 5), True)], "user_id string, session_timestamp timestamp, is_new_session boolean")
     matches = spark.createDataFrame([], "match_id string, match_status string, home_user_id string, away_user_id string, match_timestamp timestamp")
     assert [tuple(r) for r in players.returning_players(starts, matches, at(27, 0)).collect()] == [("a", False, 0.5)]
+
+
+def test_match_share_counts_each_second_once(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    t = jobs.Tables(spark, folder)
+    seconds = lambda a, b: set(range(int(a.timestamp()), int(b.timestamp())))
+    played, matched = {}, {}
+    for r in jobs.session_table(spark, folder).where("user_id is not null").collect():
+        played.setdefault(r.user_id, []).append((r.session_start, r.session_end))
+    for r in t.match_stats().collect():
+        for user in {r.home_user_id, r.away_user_id} - {None}:
+            matched.setdefault(user, []).append((r.start_time, r.end_time))
+    want = {}
+    for user in {*played, *matched}:
+        game, match = (set().union(*(seconds(a, b) for a, b in spans.get(user, []))) for spans in (played, matched))
+        want[user] = (len(game), len(match), len(game & match), pytest.approx(100 * len(game & match) / len(game) if game else 0))
+    assert {r.user_id: tuple(r)[1:] for r in jobs.match_share_of_play_time(spark, folder).collect()} == want
