@@ -22,6 +22,7 @@ from matchday import sources
 from matchday.functions import utc_day
 from matchday.operators import approx, cleaning, curation, matches, quality, sessions
 from matchday.plans import audience, league, pipelines, players, ratings, reports, requests
+from matchday.plans.upkeep import GameStore
 from matchday.schemas import MATCH_STATS_COLUMNS, TIMEZONES
 from matchday.sources.versioned import EventLog, VersionedTable
 
@@ -550,6 +551,15 @@ def correct_daily_reports_after_merge(spark: SparkSession, base_dir: str) -> Dat
     return changes
 
 
+def update_all_after_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the curated datasets, both facts and the daily reports, bring them all up to
+    date with the delivery, and return how many rows of each it removed and added."""
+    t = Tables(spark, base_dir)
+    store = GameStore(spark, sources.scratch_folder(spark, "game"), t.timezones())
+    for version, delivery in enumerate((t.events(), sources.parse_event_lines(t.lines()))):
+        store.update(delivery, version)
+    return store.summary(1)
+
 
 def user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user: country, registration time, zone and local time of the first registration."""

@@ -180,7 +180,9 @@ class SessionStatsTable(VersionedTable):
         super().__init__(spark, path, self._built(spark.createDataFrame([], EVENT)).schema, "_g")
 
     def _built(self, events: DataFrame) -> DataFrame:
-        pings, registrations = curate_session_pings(events), curate_registrations(events)
+        return self._fact(curate_session_pings(events), curate_registrations(events))
+
+    def _fact(self, pings: DataFrame, registrations: DataFrame) -> DataFrame:
         return build_user_session_stats(pings, registrations, self.timezones, self.gap_seconds).withColumn("_g", group_key())
 
     def refresh(self, log: DataFrame, changes: DataFrame, version: int) -> None:
@@ -190,6 +192,12 @@ class SessionStatsTable(VersionedTable):
         events = log.where(F.col("event_type").isin(*_PLAY_KINDS)).withColumn("_g", group_key(F.col("event_data.user_id")))
         self.replace(users, self._built(events.join(users, "_g", "left_semi").drop("_g")), version)
 
+    def refresh_from_datasets(self, pings: DataFrame, registrations: DataFrame, changes: DataFrame, version: int) -> None:
+        """The same from the curated datasets, which hold ``changes`` already."""
+        users = touched_users(changes)
+        own = (rows.withColumn("_g", group_key()).join(users, "_g", "left_semi").drop("_g") for rows in (pings, registrations))
+        self.replace(users, self._fact(*own), version)
+
     def rows(self, before: int | None = None) -> DataFrame:
         return super().rows(before).select(*SESSION_STATS_COLUMNS)
 

@@ -300,12 +300,19 @@ def daily_game_reports(stats: DataFrame, sides: DataFrame) -> DataFrame:
     return leaders.join(counts, "day", "left").fillna(0, counts.columns).select("day", *GAME_REPORT_COLUMNS)
 
 
+def last_active_day(stats: DataFrame, sides: DataFrame) -> DataFrame:
+    """The latest date of any ping or match start, as the only value."""
+    days = stats.select(utc_day(_TS).alias("d")).unionByName(sides.select(utc_day("start_time").alias("d")))
+    return days.agg(F.max("d"))
+
+
 def daily_user_reports(
-    stats: DataFrame, sides: DataFrame, ping_seconds: int = PING_SECONDS
+    stats: DataFrame, sides: DataFrame, ping_seconds: int = PING_SECONDS, last_day: dt.date | None = None
 ) -> DataFrame:
     """The one-day user report of every user for every day at once.
 
-    Days run from the earliest to the latest date of any ping or match start.
+    Days run from the earliest to the latest date of any ping or match start, or to
+    ``last_day`` where the rows are those of some users only.
     A user has a row on every day from their first session start on, and on
     the days of their matches. All measures are summed per (user, day) in one
     aggregation over the union of the day grid, the session counts and the
@@ -325,12 +332,7 @@ def daily_user_reports(
             F.sum("away_points").alias("_away"),
         )
     )
-    last_day = (
-        stats.select(utc_day(_TS).alias("d"))
-        .unionByName(sides.select(utc_day("start_time").alias("d")))
-        .agg(F.max("d"))
-        .scalar()
-    )
+    last_day = last_active_day(stats, sides).scalar() if last_day is None else F.lit(last_day)
     first_starts = per_day.where(F.col("_starts") > 0).groupBy("user_id").agg(
         F.min("day").alias("_first")
     )
@@ -380,6 +382,7 @@ __all__ = [
     "daily_session_activity",
     "daily_user_reports",
     "game_report",
+    "last_active_day",
     "sides_on_day",
     "user_day_activity",
     "user_profile",
