@@ -23,6 +23,7 @@ HASHES, BAND_ROWS, BITS = 128, 4, 4
 FACTORS = (mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 SHIFTS = (mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * STEP) >> np.uint64(32)).astype(np.uint32)
 BLOCK_DOCS = 1000
+HELD_BYTES = 64 << 20
 SLACK = 0.2  # over five standard errors of the estimate
 
 
@@ -115,7 +116,7 @@ def _links(roots: Callable[[pa.Table], np.ndarray]):
     """Joins the rows of each ``task`` and gives a row for each that is not the first of its group."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "task"):
+        for table in whole_groups(batches, "task", size=HELD_BYTES):
             root, node = roots(table), table.column("node").to_numpy()
             rest = np.flatnonzero(root != np.arange(len(root)))
             a, b = node[rest], node[root[rest]]
@@ -142,6 +143,36 @@ def compared_in_blocks(rows: DataFrame, group: str) -> DataFrame:
     return rows.select(task.alias("task"), *(c for c in rows.columns if c not in (group, "blocks", "block", "other")))
 
 
+def around_the_first(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` (``node``, ``group``, which is the smallest node in it) with a ``task``.
+    A group of up to 1000 rows is one task. A larger one is dealt to several, and its
+    first node goes to all of them."""
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks")
+    sizes = rows.groupBy(group).agg(blocks)
+    firsts = sizes.select(group, F.col(group).alias("node"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    others = rows.where(F.col("node") != F.col(group)).join(dealt_apart(sizes, group), group)
+    others = others.select(group, "node", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+    return firsts.unionByName(others).select(F.xxhash64(group, "block").alias("task"), "node")
+
+
+def across_clusters(rows: DataFrame, group: str, clusters: DataFrame) -> DataFrame:
+    """``rows`` of groups that :func:`around_the_first` dealt to several tasks, with a ``task``, such that
+    any two rows share one, unless both are in the largest of the group's ``clusters``
+    (``node``, ``component``). So a group moves few rows more than once if most of it is one cluster."""
+    own = rows.join(clusters.withColumnRenamed("component", "cluster"), "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    sizes = own.groupBy(group, "cluster").agg(F.count(F.lit(1)).alias("members"))
+    sizes = sizes.groupBy(group).agg(F.sum("members").alias("members"), F.max(F.struct("members", "cluster")).alias("main"))
+    sizes = sizes.where((F.col("members") > BLOCK_DOCS) & (F.col("members") > F.col("main.members")))
+    blocks = lambda members: F.ceil(members / BLOCK_DOCS).cast("int")
+    sizes = sizes.select(group, F.col("main.cluster").alias("main"), blocks(F.col("members") - F.col("main.members")).alias("rest_blocks"), blocks(F.col("main.members")).alias("main_blocks"))
+    own = own.join(dealt_apart(sizes, group), group)
+    in_main, dealt = F.col("cluster") == F.col("main"), lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    block = F.when(in_main, F.col("rest_blocks") + dealt("main_blocks")).otherwise(dealt("rest_blocks"))
+    others = F.col("rest_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks")) - 1
+    own = own.select(group, "node", block.alias("block"), F.explode(F.sequence(F.lit(0), others)).alias("other"))
+    return own.select(F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")).alias("task"), "node")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node in ``links`` (``a``, ``b``):
     the smallest node that can be reached from it.
@@ -181,8 +212,10 @@ def near_duplicates(
     32 bands, where a link at 80 percent is missed with a probability of
     5e-8. In a bucket, signatures are compared in blocks of bounded size and only as many
     candidate links are made as tie its documents together, so a group of near copies grows
-    no faster than its members. The tied documents' full sets are then compared
-    with each other, again in blocks, which decides the links.
+    no faster than its members. The tied documents' full sets then decide the links. Up to 1000
+    are compared with each other. A larger group is first dealt to blocks that all hold its first document,
+    which ties most near copies together; only documents left outside of the largest
+    cluster are compared with all others.
 
     Null texts and texts without words have no set and no links. Ids are
     integers. Rows that share an id are one document to all others. No rows
@@ -222,9 +255,14 @@ def near_duplicates(
         cuts = np.append(group_starts(table.column("task").to_numpy()), len(sets))
         return np.concatenate([a + linked_groups(sets[a:b], percent) for a, b in zip(cuts, cuts[1:], strict=False)])
 
-    # The texts are dealt by id at every size, also where the close documents would fit into a broadcast.
-    texts = compared_in_blocks(close, "component").hint("merge").join(rows, "node").repartition("task").sortWithinPartitions("task", "node")
-    components = connected_components(texts.mapInArrow(_links(confirmed), "a long, b long"))
+    def links(tasks: DataFrame) -> DataFrame:
+        # The texts are dealt by id at every size, also where the close documents would fit into a broadcast.
+        texts = tasks.hint("merge").join(rows, "node").repartition("task").sortWithinPartitions("task", "node")
+        return texts.mapInArrow(_links(confirmed), "a long, b long")
+
+    clusters = connected_components(links(around_the_first(close, "component")))
+    known = clusters.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    components = connected_components(known.unionByName(links(across_clusters(close, "component", clusters))))
 
     classes = classes.select("same", F.col("node").alias("first")).join(components.withColumnRenamed("node", "first"), "first", "left")
     found = sketches.select("node", "n_shingles", "same").join(classes, "same", "left")

@@ -124,8 +124,8 @@ def group_starts(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000) -> Iterator[pa.Table]:
-    """Tables of about ``rows`` rows that never cut a group; the rows come sorted by ``key``."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000, size: float = float("inf")) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows or ``size`` bytes that never cut a group; the rows come sorted by ``key``."""
     held: list[pa.RecordBatch] = []
     count = 0
     for batch in batches:
@@ -133,7 +133,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000
             continue
         held.append(batch)
         count += batch.num_rows
-        if count < rows:
+        if count < rows and sum(b.nbytes for b in held) < size:
             continue
         table = pa.Table.from_batches(held)
         keys = table.column(key).to_numpy()

@@ -82,6 +82,22 @@ def test_near_duplicates(spark, corpus, monkeypatch, block_docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("n", [2000, 8000])
+def test_texts_moved_grow_with_a_group(spark, monkeypatch, n):
+    """A group in which 50 documents are apart from the rest, which the first comparison ties together."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 100)
+    rows = spark.range(n).selectExpr("id as node", "0L as component")
+    clusters = rows.where("node < %d" % (n - 50))
+    first, second = near_dedup.around_the_first(rows, "component"), near_dedup.across_clusters(rows, "component", clusters)
+    assert first.count() == n - 1 + n // 100
+    assert second.count() <= n + 50 * (n // 100 + 1)
+    tasks = {}
+    for r in second.collect():
+        tasks.setdefault(r.node, set()).add(r.task)
+    assert all(tasks[a] & tasks[b] for a in range(n - 50, n) for b in range(0, n, 7))
+    assert near_dedup.across_clusters(rows, "component", rows).count() == 0
+
+
 def test_estimated_similarity_is_close(spark):
     rng = np.random.default_rng(1)
     for shared in (100, 400, 700):
