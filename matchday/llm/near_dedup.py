@@ -255,10 +255,12 @@ def near_duplicates(
         cuts = np.append(group_starts(table.column("task").to_numpy()), len(sets))
         return np.concatenate([a + linked_groups(sets[a:b], percent) for a, b in zip(cuts, cuts[1:], strict=False)])
 
+    # The texts are dealt by id at every size, also where the close documents would fit into a broadcast.
+    texts = staged(close.hint("merge").join(rows, "node").select("node", "text"), "texts")
+
     def links(tasks: DataFrame) -> DataFrame:
-        # The texts are dealt by id at every size, also where the close documents would fit into a broadcast.
-        texts = tasks.hint("merge").join(rows, "node").repartition("task").sortWithinPartitions("task", "node")
-        return texts.mapInArrow(_links(confirmed), "a long, b long")
+        compared = tasks.hint("merge").join(texts, "node").repartition("task").sortWithinPartitions("task", "node")
+        return compared.mapInArrow(_links(confirmed), "a long, b long")
 
     clusters = connected_components(links(around_the_first(close, "component")))
     known = clusters.select(F.col("node").alias("a"), F.col("component").alias("b"))
