@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchday.llm import topk
 from matchday.llm.language import identify_languages
 from matchday.llm.licenses import NOTICES, PHRASES, scan_licences
 from matchday.llm.queries import licence_labels
@@ -103,7 +104,22 @@ def test_quality(spark, spoken):
     assert score_quality(docs.limit(0), labels).count() == 0
 
 
-def test_nearest_vectors(spark):
+def test_best_of_blocks_over_many_tiles(monkeypatch):
+    rng = np.random.default_rng(5)
+    ids, matrix = np.sort(rng.integers(0, 40, 60)), rng.integers(-2, 3, (60, 3)).astype(np.int16)  # many ties, repeated ids
+    whole = [x.tolist() for x in topk.best_of_blocks(ids, matrix, ids, matrix, 5)]
+    for n, q in enumerate(ids):
+        scores = matrix.astype(int) @ matrix[n].astype(int)
+        best = [j for j in np.lexsort((np.arange(60), -scores)) if ids[j] != q][:5]
+        assert [(j, s) for i, j, s in zip(*whole, strict=True) if i == n] == [(j, scores[j]) for j in best]
+    monkeypatch.setattr(topk, "QUERY_TILE", 7)
+    monkeypatch.setattr(topk, "CANDIDATE_TILE", 9)
+    assert sorted(zip(*[x.tolist() for x in topk.best_of_blocks(ids, matrix, ids, matrix, 5)], strict=True)) == sorted(zip(*whole, strict=True))
+
+
+@pytest.mark.parametrize("block_values", [1 << 20, 200])
+def test_nearest_vectors(spark, monkeypatch, block_values):
+    monkeypatch.setattr(topk, "BLOCK_VALUES", block_values)
     rng = np.random.default_rng(4)
     vectors = {i: v for i, v in enumerate(rng.normal(0, 0.3, (300, 6)).round(1).tolist())}
     vectors |= {i: vectors[7] for i in range(300, 330)}  # ties
