@@ -490,6 +490,16 @@ def peak_players_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return players.peak_players_by_hour(session_table(spark, base_dir))
 
 
+def forecast_peak_players(
+    spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2025, 10, 27, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """The most players at once in every hour of the week from ``cutoff`` on, and the
+    number expected from the pings before it."""
+    sessionized = _store(spark, sessions.sessionize_pings(Tables(spark, base_dir).pings()), "sessionized")
+    peaks = lambda pings: players.peak_players_by_hour(sessions.session_table(pings))
+    return players.forecast_peak_players(peaks(sessionized.where(F.col("session_timestamp") < F.lit(cutoff))), peaks(sessionized), cutoff)
+
+
 def new_player_funnel(spark: SparkSession, base_dir: str, opened: dt.date = SEASON_FIRST_DAY) -> DataFrame:
     """How many new players get to a first session, match and win, per device."""
     t = Tables(spark, base_dir)

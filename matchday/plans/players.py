@@ -45,6 +45,30 @@ def peak_players_by_hour(sessions: DataFrame) -> DataFrame:
     )
 
 
+def forecast_peak_players(past: DataFrame, peaks: DataFrame, cutoff: dt.datetime, weeks: int = 3) -> DataFrame:
+    """For each hour of the week from ``cutoff`` (a full hour) on: the most players in the
+    game at once, as in ``peaks``, and the number expected from the weeks before.
+
+    ``past`` are the peaks as they were known at ``cutoff``. An hour without a row had no
+    players. The forecast is the mean of the same hour of the day, times how
+    busy that day of the week is compared with all days.
+    """
+    start = int(cutoff.timestamp())
+    hours = lambda first, last, rows: (
+        rows.sparkSession.range(first, last)
+        .select(F.timestamp_seconds(F.lit(start) + F.col("id") * HOUR).alias("hour"), F.pmod("id", F.lit(24)).alias("of_day"), F.pmod(F.floor(F.col("id") / 24), F.lit(7)).alias("day"))
+        .join(rows.select("hour", "peak_players"), "hour", "left")
+        .fillna(0, "peak_players")
+    )
+    history = hours(-weeks * 7 * 24, 0, past)
+    mean = F.avg("peak_players")
+    of_day = history.groupBy("of_day").agg(mean.alias("usual"))
+    days = history.groupBy("day").agg(mean.alias("level"))
+    overall = history.agg(mean).scalar()
+    forecast = F.coalesce(F.col("usual") * F.try_divide("level", overall), F.lit(0.0))
+    return hours(0, 7 * 24, peaks).join(of_day, "of_day").join(days, "day").select("hour", "peak_players", forecast.alias("forecast"))
+
+
 def new_player_funnel(registrations: DataFrame, sessionized: DataFrame, match_stats: DataFrame, opened: dt.date) -> DataFrame:
     """Per device: users who registered from ``opened`` on, those who then played,
     then had a match, then won one, and the mean time to the first match.

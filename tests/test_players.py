@@ -89,3 +89,24 @@ def test_match_share_counts_each_second_once(spark, data_root):
         game, match = (set().union(*(seconds(a, b) for a, b in spans.get(user, []))) for spans in (played, matched))
         want[user] = (len(game), len(match), len(game & match), pytest.approx(100 * len(game & match) / len(game) if game else 0))
     assert {r.user_id: tuple(r)[1:] for r in jobs.match_share_of_play_time(spark, folder).collect()} == want
+
+
+def test_peaks_of_the_coming_week_are_forecast(spark, data_root):
+    folder, cutoff = os.path.join(data_root, "sf0.01"), at(27, 0)
+    peaks = {r.hour: r.peak_players for r in jobs.peak_players_by_hour(spark, folder).collect()}
+    rows = {r.hour: r for r in jobs.forecast_peak_players(spark, folder).collect()}
+    week = [cutoff + dt.timedelta(hours=n) for n in range(168)]
+    assert sorted(rows) == week and all(rows[h].peak_players == peaks.get(h, 0) and rows[h].forecast >= 0 for h in week)
+    plain = lambda h: sum(peaks.get(cutoff + dt.timedelta(hours=h.hour, days=-d), 0) for d in range(1, 22)) / 21
+    error = lambda forecast: sum(abs(forecast(h) - rows[h].peak_players) for h in week)
+    assert error(lambda h: rows[h].forecast) <= 1.1 * error(plain)
+
+
+def test_a_forecast_follows_hours_and_weekdays(spark):
+    """Made-up peaks: busy at noon, twice as busy on each seventh day; none at all in the other case."""
+    busy = [(at(27, 12) - dt.timedelta(days=d), 20 if d % 7 == 0 else 10) for d in range(1, 22)]
+    cutoff = dt.datetime(2025, 10, 27, tzinfo=dt.timezone.utc)
+    past = spark.createDataFrame(busy, "hour timestamp, peak_players long")
+    got = {r.hour: r.forecast for r in players.forecast_peak_players(past, past.limit(0), cutoff).collect()}
+    assert got[at(27, 12)] == pytest.approx(20) and got[at(28, 12)] == pytest.approx(10) and got[at(28, 13)] == 0
+    assert {r.forecast for r in players.forecast_peak_players(past.limit(0), past, cutoff).collect()} == {0.0}
