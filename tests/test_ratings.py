@@ -48,3 +48,16 @@ def test_stored_matches(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = jobs.build_match_stats(spark, folder).select("home_user_id", "away_user_id", "home_goals_scored", "away_goals_scored").collect()
     assert strengths(jobs.player_strength(spark, folder)) == plain_strengths(map(tuple, rows))
+
+
+def test_rounds_move_numbers_instead_of_user_ids(spark, monkeypatch):
+    from matchday.plans import ratings
+
+    stored, keep = [], ratings._stored
+    monkeypatch.setattr(ratings, "_stored", lambda df, name: stored.append((name, dict(df.dtypes))) or keep(df, name))
+    rows = [("ann", "bob", 2, 1), ("bob", "cid", 0, 0), ("cid", "ann", 3, 1)]
+    matches = spark.createDataFrame(rows, "home_user_id string, away_user_id string, home_goals_scored int, away_goals_scored int")
+    result = {r.user_id: (r.matches, r.wins) for r in ratings.player_strength(matches).collect()}
+    assert result == {"ann": (2, 1.0), "bob": (2, 0.5), "cid": (2, 1.5)}
+    rounds = [types for name, types in stored if name == "strength"]
+    assert rounds and all("string" not in types.values() for types in rounds)
