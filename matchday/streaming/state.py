@@ -108,7 +108,8 @@ class TelemetryStream:
             self.fact.refresh(self.log.players_of(changes), changes, batch_id)
         if self.session_store:
             users = touched_users(changes)
-            self.session_store.replace(users, self._sessions(self.log.players_of(changes), users), batch_id)
+            known = None if self.session_store.empty_before(batch_id) else users  # at first, all users are new
+            self.session_store.replace(users, self._sessions(self.log.players_of(changes), known), batch_id)
             if self.day_store:
                 self._refresh_days(users, batch_id)
         if self.pair_store:
@@ -124,6 +125,8 @@ class TelemetryStream:
         """Writes again the days on which a session of the users starts or started before this version."""
         day = utc_day("session_start").alias("day")
         sessions = self.session_store.rows()
+        if self.day_store.empty_before(version):
+            return self.day_store.replace(sessions.select(day), self._activity(sessions), version)
         touched = self.session_store.rows(before=version).unionByName(sessions).join(users, "_g", "left_semi").select(day).distinct()
         self.day_store.replace(touched, self._activity(sessions.withColumn("day", day).join(touched, "day", "left_semi")), version)
 
