@@ -61,3 +61,8 @@ def test_merge_is_order_independent(spark, folder):
     a = clean_events(log.unionByName(delivery))
     b = clean_events(delivery.unionByName(log).repartition(5))
     assert normalized(a.collect()) == normalized(b.collect())
+
+
+def test_staged_facts_are_stored_densely(spark, data_root):
+    files = jobs.Tables(spark, os.path.join(data_root, "sf0.001")).stats().inputFiles()
+    assert files and all(".zstd." in f for f in files)
