@@ -215,3 +215,13 @@ def test_refresh_equals_full_rebuild(spark, data_root):
 
     full = build_user_session_stats(curate_session_pings(merged), curate_registrations(merged), t.timezones())
     assert normalized(refreshed.collect()) == normalized(full.collect())
+
+
+def test_stored_datasets_are_compact(spark, scratch):
+    """Ids make up most of what is stored; zstd keeps them smaller than Spark's default codec."""
+    ids = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("user_id"))
+    size = lambda path: sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path) if f.endswith(".parquet"))
+    write_dataset(ids, f"{scratch}/stored")
+    ids.write.option("compression", "snappy").parquet(f"{scratch}/default")
+    assert size(f"{scratch}/stored") < 0.7 * size(f"{scratch}/default")
+    assert spark.read.parquet(f"{scratch}/stored").exceptAll(ids).isEmpty()
