@@ -3,6 +3,7 @@ datasets and relational databases over JDBC."""
 
 from matchday.sources.datasets import (
     dataset_complete,
+    prepare_session,
     read_dataset,
     scratch_folder,
     write_dataset,
@@ -20,6 +21,7 @@ from matchday.sources.jdbc import read_table, read_table_parallel, table_row_cou
 __all__ = [
     "dataset_complete",
     "parse_event_lines",
+    "prepare_session",
     "read_dataset",
     "read_event_lines",
     "read_game_events",

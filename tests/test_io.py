@@ -225,3 +225,15 @@ def test_stored_datasets_are_compact(spark, scratch):
     ids.write.option("compression", "snappy").parquet(f"{scratch}/default")
     assert size(f"{scratch}/stored") < 0.7 * size(f"{scratch}/default")
     assert spark.read.parquet(f"{scratch}/stored").exceptAll(ids).isEmpty()
+
+
+@pytest.mark.parametrize("asked, used", [("134217728b", "16777216"), ("1g", "16777216"), ("64MB", "16777216"), ("1m", "1m")])
+def test_jobs_read_files_in_small_parts(spark, scratch, asked, used):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, asked)
+        jobs.Tables(spark, scratch)
+        assert spark.conf.get(size) == used
+    finally:
+        spark.conf.set(size, before)
